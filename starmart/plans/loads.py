@@ -120,12 +120,27 @@ class StarHistory:
             self._promo = promotion_states(self.src, self.days)
         return self._promo
 
-    def fact(self) -> DataFrame:
+    def fact(self, keys: tuple[str, ...] = ("customer", "employee", "branch", "product",
+                                            "promotion")) -> DataFrame:
+        """The backfill's fact; ``keys`` limits which surrogate keys are looked up.
+
+        A report that needs only some keys skips the other lookups; the
+        skipped key columns are NULL.
+        """
         orders = self.src.table("sale_order").where(F.col("orderDate").isin(self.days))
+
+        def dim(name, schema_name):
+            if name in keys:
+                return self.dimension(name)
+            return self.src.spark.createDataFrame([], STAR_SCHEMAS[schema_name])
+
+        promo = (self.promotion_states() if "promotion" in keys else
+                 self.src.spark.createDataFrame(
+                     [], "load_date date, promotion_id string, promotion_sk bigint"))
         return build_fact_history(
             orders, self.src.table("order_detail"),
-            self.dimension("customer"), self.dimension("employee"),
-            self.dimension("branch"), self.dimension("product"), self.promotion_states(),
+            dim("customer", "dim_customer"), dim("employee", "dim_employee"),
+            dim("branch", "dim_branch"), dim("product", "dim_product"), promo,
         )
 
 

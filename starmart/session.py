@@ -43,7 +43,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starm
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  With a local master every task
+    runs on this machine, so when nothing is set a private folder is made.
+    """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
@@ -51,6 +55,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-ckpt-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -59,17 +66,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder, or make a private one when none is set.
-
-    Only for local runs and tests: on a cluster the folder comes from the
-    cluster's ``spark.checkpoint.dir``.
-    """
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        path = tempfile.mkdtemp(prefix="starmart-ckpt-")
-        spark.sparkContext.setCheckpointDir(path)
-        return checkpoint_dir(spark)
+    """Alias of :func:`checkpoint_dir`, for tests and scripts that set up a session."""
+    return checkpoint_dir(spark)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
