@@ -78,3 +78,47 @@ def global_running_sum(
         .withColumn(running, (lookup(sum_before, sum_type) + local_sum).cast(sum_type))
         .drop(_MID, _PART)
     )
+
+
+def global_running_max_before(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    value: str,
+    out: str,
+    carried=None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over all earlier rows in ``order_by`` order.
+
+    ``carried`` is a maximum from rows before this frame (for example earlier
+    micro-batches); rows with no earlier value get ``carried`` (or NULL).
+    Computed like :func:`global_running_sum`: per-partition maxima reach the
+    driver, never the rows.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = (
+        df.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+        .withColumn(_MID, F.monotonically_increasing_id())
+        .withColumn(_PART, F.shiftright(F.col(_MID), 33))
+        .checkpoint(eager=True)
+    )
+    maxima = ranged.groupBy(_PART).agg(F.max(value).alias("m")).orderBy(_PART).collect()
+    before = {}
+    running = carried
+    for r in maxima:
+        before[int(r[_PART])] = running
+        if r["m"] is not None:
+            running = r["m"] if running is None else max(running, r["m"])
+    dtype = df.schema[value].dataType
+    if not maxima:
+        return ranged.withColumn(out, F.lit(None).cast(dtype)).drop(_MID, _PART)
+    pairs = [x for p, v in sorted(before.items()) for x in (F.lit(p), F.lit(v).cast(dtype))]
+    offset = F.element_at(F.create_map(*pairs), F.col(_PART))
+    w = Window.partitionBy(_PART).orderBy(_MID).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.max(value).over(w)
+    best = F.when(offset.isNull(), local).when(local.isNull(), offset).otherwise(
+        F.greatest(offset, local))
+    return ranged.withColumn(out, best.cast(dtype)).drop(_MID, _PART)

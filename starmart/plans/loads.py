@@ -218,3 +218,31 @@ __all__ = [
     "ingest_master_snapshots", "ingest_daily_order_slice", "ingest_daily_line_slice",
     "replace_table",
 ]
+
+
+def create_warehouse_tables(spark: SparkSession, source_dir: str,
+                            root: str | None = None) -> DataFrame:
+    """Create the raw and star databases over a warehouse folder; list the tables made.
+
+    The calendar is written for the range of order dates in the sources.
+    """
+    from starmart.plans.calendar import dim_date
+    from starmart.sources.catalog import catalog_listing
+    from starmart.sources.catalog import create_warehouse_tables as create
+
+    wh = _warehouse(spark, "warehouse", root)
+    replace_table(dim_date(spark, source_dir), wh.star_path("dim_date"))
+    made = create(wh)
+    return catalog_listing(spark, sorted({db for db, _ in made}))
+
+
+def catalog_listing(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Databases and tables of the raw and warehouse layers after one daily load."""
+    from starmart.sources.catalog import catalog_listing as listing
+    from starmart.sources.catalog import create_warehouse_tables as create
+
+    src = Sources(spark, source_dir)
+    wh = _warehouse(spark, "warehouse", root)
+    pipeline.backfill(src, wh, src.landing_days("shopper")[:1])
+    made = create(wh)
+    return listing(spark, sorted({db for db, _ in made}))
