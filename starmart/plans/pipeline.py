@@ -11,6 +11,7 @@ nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from starmart.operators.keys import max_surrogate_key
 from starmart.operators.merge import scd1_merge, scd2_merge_parts
 from starmart.plans.dimensions import SOURCE_OF, SPECS, flattened_snapshot
-from starmart.plans.quality_checks import require_valid_snapshot
+from starmart.plans.quality_checks import require_valid_snapshot, require_valid_snapshots
 from starmart.plans.star import build_fact
 from starmart.sources.schemas import LOOKUP_TABLES, SNAPSHOT_TABLES, STAR_SCHEMAS
 from starmart.sources.tables import Sources, parse_day
@@ -33,21 +34,48 @@ class LoadOrderError(ValueError):
     """A day earlier than the warehouse's loaded state was requested."""
 
 
+def run_concurrently(task, items, workers: int = 5) -> None:
+    """Run independent Spark jobs side by side from driver threads.
+
+    Spark schedules jobs submitted from several threads at once, so the
+    independent tables of one day share the cluster instead of queueing.
+    The first failure is raised after all tasks have ended.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        futures = [pool.submit(task, item) for item in items]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+
+
 # --- raw layer ---------------------------------------------------------------
-def ingest_master_snapshots(src: Sources, wh: Warehouse, day) -> dict[str, int]:
+def ingest_master_snapshots(src: Sources, wh: Warehouse, day, count: bool = True) -> dict[str, int]:
     """Land the day's rows of the five snapshot tables and the five lookups whole.
 
-    Each landed table replaces the previous copy; returns rows landed per table.
+    Each landed table replaces the previous copy.  With ``count``, returns
+    the rows landed per table, counted on the landed copies in one job.
     """
     day = parse_day(day)
-    counts = {}
-    for name in LOOKUP_TABLES + tuple(SNAPSHOT_TABLES):
+
+    def land(name: str) -> None:
         df = src.table(name)
         if name in SNAPSHOT_TABLES:
             df = df.where(F.col("snapshotDate") == F.lit(day))
-        path = wh.raw().path(name)
-        replace_table(df, path, ROW_GROUP_BYTES)
-        counts[name] = wh.raw().table(name).count()
+        replace_table(df, wh.raw().path(name), ROW_GROUP_BYTES)
+
+    run_concurrently(land, LOOKUP_TABLES + tuple(SNAPSHOT_TABLES))
+    if not count:
+        return {}
+    raw = wh.raw()
+    per_table = None
+    for name in LOOKUP_TABLES + tuple(SNAPSHOT_TABLES):
+        c = raw.table(name).select(F.lit(name).alias("t"))
+        per_table = c if per_table is None else per_table.unionByName(c)
+    rows = per_table.groupBy("t").count().collect()
+    counts = {name: 0 for name in LOOKUP_TABLES + tuple(SNAPSHOT_TABLES)}
+    counts.update({r["t"]: int(r["count"]) for r in rows})
     return counts
 
 
@@ -156,16 +184,17 @@ def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
     if loaded and day < loaded[-1]:
         raise LoadOrderError(
             f"{day} is before the newest loaded day {loaded[-1]}; reload from a fresh warehouse")
-    previous = wh.last_loaded_before(day)
-    ingest_master_snapshots(src, wh, day)
+    earlier = [d for d in loaded if d < day]
+    previous = earlier[-1] if earlier else None
+    ingest_master_snapshots(src, wh, day, count=False)
     ingest_daily_order_slice(src, wh, day)
     ingest_daily_line_slice(src, wh)
     raw = wh.raw()
-    for dim in SPECS:
-        table = SOURCE_OF[dim]
-        require_valid_snapshot(raw.table(table), SNAPSHOT_TABLES[table], table)
-    for dim in SPECS:
-        merge_dimension_day(dim, raw, wh, day, previous, validate=False)
+    require_valid_snapshots(
+        {SOURCE_OF[dim]: (raw.table(SOURCE_OF[dim]), SNAPSHOT_TABLES[SOURCE_OF[dim]])
+         for dim in SPECS})
+    run_concurrently(
+        lambda dim: merge_dimension_day(dim, raw, wh, day, previous, validate=False), SPECS)
     fact = build_fact(
         raw.table("sale_order"), raw.table("order_detail"),
         *[open_versions(wh, dim, day) for dim in ("customer", "employee", "branch",

@@ -41,3 +41,21 @@ def require_valid_snapshot(rows: DataFrame, key: str, what: str) -> None:
             f"{r[0]}: {r['null_keys']} NULL keys, {r['conflicting_keys']} conflicting keys"
             for r in bad)
         raise SnapshotError(f"{what} snapshot rejected ({details})")
+
+
+def require_valid_snapshots(tables: dict[str, tuple[DataFrame, str]]) -> None:
+    """Check several snapshot tables in one job; raise on the first bad one found.
+
+    ``tables`` maps a table name to ``(rows, key column)``.
+    """
+    reports = None
+    for name, (rows, key) in tables.items():
+        rep = snapshot_key_report(rows, key).select(F.lit(name).alias("table_name"), "*")
+        reports = rep if reports is None else reports.unionByName(rep)
+    bad = reports.where((F.col("null_keys") > 0) | (F.col("conflicting_keys") > 0)).limit(5) \
+        .collect()
+    if bad:
+        details = ", ".join(
+            f"{r['table_name']} {r['snapshotDate']}: {r['null_keys']} NULL keys, "
+            f"{r['conflicting_keys']} conflicting keys" for r in bad)
+        raise SnapshotError(f"snapshot rejected ({details})")
