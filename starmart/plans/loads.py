@@ -129,18 +129,13 @@ class StarHistory:
         """
         orders = self.src.table("sale_order").where(F.col("orderDate").isin(self.days))
 
-        def dim(name, schema_name):
-            if name in keys:
-                return self.dimension(name)
-            return self.src.spark.createDataFrame([], STAR_SCHEMAS[schema_name])
-
-        promo = (self.promotion_states() if "promotion" in keys else
-                 self.src.spark.createDataFrame(
-                     [], "load_date date, promotion_id string, promotion_sk bigint"))
+        def dim(name):
+            return self.dimension(name) if name in keys else None
+
         return build_fact_history(
             orders, self.src.table("order_detail"),
-            dim("customer", "dim_customer"), dim("employee", "dim_employee"),
-            dim("branch", "dim_branch"), dim("product", "dim_product"), promo,
+            dim("customer"), dim("employee"), dim("branch"), dim("product"),
+            self.promotion_states() if "promotion" in keys else None,
         )
 
 

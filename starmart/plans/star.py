@@ -98,7 +98,8 @@ def build_fact_history(
     Each order takes, for every type-2 dimension, the version open after the
     load of its ``orderDate``; ``promotion_states`` holds the type-1 table
     after each load day (``load_date``, ``promotion_id``, ``promotion_sk``).
-    Orders must be dated on load days.
+    Orders must be dated on load days.  A dimension given as ``None`` is not
+    looked up and its key column is NULL.
     """
     rows = order_lines(orders, lines)
     for fact_key, dim, key, sk in [
@@ -107,13 +108,20 @@ def build_fact_history(
         ("branchID", branch, "branch_id", "branch_sk"),
         ("productID", product, "product_id", "product_sk"),
     ]:
-        rows = versions_as_of(rows, fact_key, "orderDate", dim, key, sk)
-    promo = promotion_states.select(
-        F.col("load_date").alias("_p_day"), F.col("promotion_id").alias("_p_key"),
-        "promotion_sk")
-    rows = rows.join(
-        promo, (rows["promotionID"] == promo["_p_key"]) & (rows["orderDate"] == promo["_p_day"]),
-        "left").drop("_p_day", "_p_key")
+        if dim is None:
+            rows = rows.withColumn(sk, F.lit(None).cast("long"))
+        else:
+            rows = versions_as_of(rows, fact_key, "orderDate", dim, key, sk)
+    if promotion_states is None:
+        rows = rows.withColumn("promotion_sk", F.lit(None).cast("long"))
+    else:
+        promo = promotion_states.select(
+            F.col("load_date").alias("_p_day"), F.col("promotion_id").alias("_p_key"),
+            "promotion_sk")
+        rows = rows.join(
+            promo,
+            (rows["promotionID"] == promo["_p_key"]) & (rows["orderDate"] == promo["_p_day"]),
+            "left").drop("_p_day", "_p_key")
     return rows.select(
         date_key("orderDate").alias("date_key"),
         "employee_sk", "customer_sk", "product_sk", "branch_sk", "promotion_sk",
