@@ -8,7 +8,7 @@ are open after the load; a NULL or unknown key gives a NULL surrogate key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import date_key
@@ -130,3 +130,27 @@ def build_fact_history(
         F.col("unitPrice").cast("decimal(15,2)").alias("unit_price"),
         F.col("subTotal").cast("decimal(20,2)").alias("sub_total"),
     ).select(FACT_COLUMNS)
+
+
+def star_query(
+    fact: DataFrame,
+    dimensions: dict[str, tuple[DataFrame, str]],
+    by: list[str],
+    measures: dict[str, Column],
+    where: Column | None = None,
+) -> DataFrame:
+    """Aggregate the fact by dimension attributes.
+
+    ``dimensions`` maps a fact key column (``customer_sk`` …) to the
+    dimension frame and its key; every version is joined, whatever its
+    ``current_flag``, so old sales keep the attributes they were sold with.
+    Only the attributes named in ``by`` (and used in ``where``) are carried.
+    """
+    rows = fact
+    for fact_key, (dim, dim_key) in dimensions.items():
+        wanted = [c for c in dim.columns if c in by and c != dim_key]
+        d = dim.select(F.col(dim_key).alias("_k_" + fact_key), *wanted)
+        rows = rows.join(d, rows[fact_key] == d["_k_" + fact_key], "left").drop("_k_" + fact_key)
+    if where is not None:
+        rows = rows.where(where)
+    return rows.groupBy(*by).agg(*[m.alias(n) for n, m in measures.items()])

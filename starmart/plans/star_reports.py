@@ -21,6 +21,7 @@ from starmart.plans.dimension_sql import (
 )
 from starmart.plans.dimensions import CUSTOMER, SOURCE_OF, SPECS, city_country, flattened_snapshot
 from starmart.plans.loads import StarHistory, dimension_history
+from starmart.plans.star import star_query
 from starmart.sources.tables import Sources, parse_day
 
 MONEY = "decimal(30,2)"
@@ -44,13 +45,13 @@ GROUP BY 1, 2
 def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, units and fact rows per customer country and calendar month."""
     star = StarHistory(Sources(spark, source_dir))
-    fact = star.fact(keys=("customer",))
-    cust = star.dimension("customer").select(F.col("customer_sk").alias("_sk"), "country")
-    j = fact.join(cust, fact["customer_sk"] == cust["_sk"], "left")
-    return j.groupBy("country", (F.col("date_key") / 100).cast("int").alias("year_month")).agg(
-        F.sum("sub_total").cast(MONEY).alias("revenue"),
-        F.sum("quantity").cast("long").alias("units"),
-        F.count(F.lit(1)).alias("line_rows"),
+    fact = star.fact(keys=("customer",)).withColumn(
+        "year_month", (F.col("date_key") / 100).cast("int"))
+    return star_query(
+        fact, {"customer_sk": (star.dimension("customer"), "customer_sk")},
+        ["country", "year_month"],
+        {"revenue": F.sum("sub_total").cast(MONEY), "units": F.sum("quantity").cast("long"),
+         "line_rows": F.count(F.lit(1))},
     )
 
 

@@ -153,3 +153,14 @@ class Warehouse:
         key = day.year * 10000 + day.month * 100 + day.day
         replace_partition(rows.select(STAR_SCHEMAS["fct_sale"].fieldNames()),
                           self.star_path("fct_sale"), "date_key", key)
+
+
+def overwrite_reading_table(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with ``df``, which may itself read ``path``.
+
+    Overwriting a path that the plan still reads from would delete its input
+    first, so the frame is materialised in the checkpoint folder before the
+    old files are replaced.
+    """
+    staged = df.checkpoint(eager=True)
+    staged.write.mode("overwrite").parquet(path)
