@@ -21,7 +21,14 @@ from starmart.session import checkpoint_dir
 
 _MID = "_sk_mid"
 _PART = "_sk_part"
-_ROWS_PER_PARTITION = 2_000_000
+
+
+def range_partitioned(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``keys``; without a count, adaptive execution may merge
+    neighbouring small ranges, which keeps the global order."""
+    if partitions is None:
+        return df.repartitionByRange(*keys)
+    return df.repartitionByRange(max(1, partitions), *keys)
 
 
 def max_surrogate_key(dim: DataFrame, sk: str) -> int:
@@ -42,13 +49,10 @@ def assign_surrogate_keys(
     ``order_by`` must be unique per row for the numbering to be repeatable.
     The result is materialised in the session's checkpoint folder.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = (
-        df.repartitionByRange(max(1, partitions), *keys)
+        range_partitioned(df, keys, partitions)
         .sortWithinPartitions(*keys)
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)

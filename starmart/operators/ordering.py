@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.keys import range_partitioned
 from starmart.session import checkpoint_dir
 
 _MID, _PART = "_go_mid", "_go_part"
@@ -33,12 +34,10 @@ def global_running_sum(
     ``order_by`` must order the rows completely (ties broken) for a
     repeatable result.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = (
-        df.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+        range_partitioned(df, keys, partitions).sortWithinPartitions(*keys)
         .withColumn(_MID, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_MID), 33))
         .checkpoint(eager=True)
@@ -95,12 +94,10 @@ def global_running_max_before(
     Computed like :func:`global_running_sum`: per-partition maxima reach the
     driver, never the rows.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = (
-        df.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+        range_partitioned(df, keys, partitions).sortWithinPartitions(*keys)
         .withColumn(_MID, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_MID), 33))
         .checkpoint(eager=True)

@@ -211,7 +211,7 @@ __all__ = [
     "build_dim_promotion", "build_dim_promotion_keep", "dimension_history", "promotion_states",
     "StarHistory", "warehouse_backfill", "daily_load", "rebuild_sales_fact",
     "ingest_master_snapshots", "ingest_daily_order_slice", "ingest_daily_line_slice",
-    "replace_table",
+    "create_warehouse_tables", "catalog_listing",
 ]
 
 
