@@ -49,6 +49,18 @@ def assign_surrogate_keys(
     ``order_by`` must be unique per row for the numbering to be repeatable.
     The result is materialised in the session's checkpoint folder.
     """
+    return number_rows(df, order_by, sk, offset, partitions)[0]
+
+
+def number_rows(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    sk: str,
+    offset: int = 0,
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Like :func:`assign_surrogate_keys`, also returning the highest number given
+    (``offset`` when there are no rows)."""
     checkpoint_dir(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = (
@@ -67,14 +79,14 @@ def assign_surrogate_keys(
         starts[int(r[_PART])] = running
         running += int(r["count"])
     if not starts:
-        return ranged.withColumn(sk, F.lit(None).cast("long")).drop(_MID)
+        return ranged.withColumn(sk, F.lit(None).cast("long")).drop(_MID), running
     part = F.shiftright(F.col(_MID), 33)
     start = F.element_at(
         F.create_map(*[x for p, s in sorted(starts.items()) for x in (F.lit(p), F.lit(s))]),
         part,
     )
     local = F.col(_MID) - F.shiftleft(part, 33)
-    return ranged.withColumn(sk, (start + local + 1).cast("long")).drop(_MID)
+    return ranged.withColumn(sk, (start + local + 1).cast("long")).drop(_MID), running
 
 
 def lookup_surrogate_key(

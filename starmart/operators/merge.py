@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import OPEN_END, null_safe_differs
-from starmart.operators.keys import assign_surrogate_keys, max_surrogate_key
+from starmart.operators.keys import assign_surrogate_keys, max_surrogate_key, number_rows
 
 INSERT, UPDATE, DELETE, NOCHANGE = "insert", "update", "delete", "nochange"
 VALIDITY_COLUMNS = ("effective_date", "expiration_date", "current_flag")
@@ -122,6 +122,18 @@ def scd2_merge_parts(
     ``as_of``.  New keys continue after ``max_sk``: all inserts first, then
     all updates, each in natural-key order.
     """
+    open_after, closed_now, _ = scd2_merge_step(open_rows, snapshot, spec, as_of, max_sk)
+    return open_after, closed_now
+
+
+def scd2_merge_step(
+    open_rows: DataFrame,
+    snapshot: DataFrame,
+    spec: DimensionSpec,
+    as_of: dt.date,
+    max_sk: int,
+) -> tuple[DataFrame, DataFrame, int]:
+    """:func:`scd2_merge_parts` plus the highest surrogate key after the merge."""
     cols = spec.columns
     day = F.lit(as_of).cast("date")
     open_end = F.lit(spec.open_end).cast("date")
@@ -150,11 +162,11 @@ def scd2_merge_parts(
     rows = _explode_rows(diff, stored, fresh).checkpoint(eager=True)
     closed_now = rows.where(F.col("current_flag") == 0).select(cols)
     kept = rows.where((F.col("current_flag") == 1) & F.col(spec.sk).isNotNull()).select(cols)
-    new = assign_surrogate_keys(
+    new, highest = number_rows(
         rows.where(F.col(spec.sk).isNull()).drop(spec.sk),
         ["_new_group", spec.key], spec.sk, offset=max_sk,
-    ).select(cols)
-    return kept.unionByName(new), closed_now
+    )
+    return kept.unionByName(new.select(cols)), closed_now, highest
 
 
 def scd2_merge(

@@ -115,6 +115,15 @@ class StarHistory:
             self._dims[dim] = dimension_history(self.src, dim, self.days)
         return self._dims[dim]
 
+    def prepare(self, dims) -> None:
+        """Build the named histories (and ``promotion``'s states) side by side."""
+        def build(dim):
+            if dim == "promotion":
+                self.promotion_states()
+            else:
+                self.dimension(dim)
+        pipeline.run_concurrently(build, list(dims))
+
     def promotion_states(self) -> DataFrame:
         if self._promo is None:
             self._promo = promotion_states(self.src, self.days)
@@ -128,6 +137,7 @@ class StarHistory:
         skipped key columns are NULL.
         """
         orders = self.src.table("sale_order").where(F.col("orderDate").isin(self.days))
+        self.prepare(keys)
 
         def dim(name):
             return self.dimension(name) if name in keys else None
@@ -169,6 +179,7 @@ def rebuild_sales_fact(spark: SparkSession, source_dir: str, root: str | None =
     """
     src = Sources(spark, source_dir)
     star = StarHistory(src)
+    star.prepare(("customer", "employee", "branch", "product", "promotion"))
     last = star.days[-1]
     current = {d: star.dimension(d).where(F.col("current_flag") == 1) for d in pipeline.TYPE2}
     promo = star.promotion_states().where(F.col("load_date") == F.lit(last))

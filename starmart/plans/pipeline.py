@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.keys import max_surrogate_key
-from starmart.operators.merge import scd1_merge, scd2_merge_parts
+from starmart.operators.merge import scd1_merge, scd2_merge_step
 from starmart.plans.dimensions import SOURCE_OF, SPECS, flattened_snapshot
 from starmart.plans.quality_checks import require_valid_snapshot, require_valid_snapshots
 from starmart.plans.star import build_fact
@@ -98,27 +98,34 @@ def ingest_daily_line_slice(src: Sources, wh: Warehouse) -> DataFrame:
 # --- dimensions --------------------------------------------------------------
 def merge_dimension_day(dim: str, snapshot_src: Sources, wh: Warehouse, day: dt.date,
                         previous: dt.date | None, on_missing: str = "drop",
-                        validate: bool = True) -> None:
-    """Merge one day's snapshot of ``dim`` into the state left after ``previous``."""
+                        validate: bool = True, max_sk: int | None = None) -> int | None:
+    """Merge one day's snapshot of ``dim`` into the state left after ``previous``.
+
+    ``max_sk`` is the highest surrogate key of that state when the caller
+    knows it; otherwise it is read from the stored table.  Returns the
+    highest type-2 surrogate key after the merge.
+    """
     spec = SPECS[dim]
     src_table = SOURCE_OF[dim]
-    raw_rows = snapshot_src.snapshot(src_table, day)
     if validate:
+        raw_rows = snapshot_src.snapshot(src_table, day)
         require_valid_snapshot(raw_rows, SNAPSHOT_TABLES[src_table], src_table)
     snap = flattened_snapshot(snapshot_src, dim, day)
     if spec.scd_type == 2:
         open_before = wh.dim_open(spec.name, previous)
-        max_sk = max_surrogate_key(wh.dimension(spec.name, previous), spec.sk)
-        open_after, closed_now = scd2_merge_parts(open_before, snap, spec, day, max_sk)
+        if max_sk is None:
+            max_sk = max_surrogate_key(wh.dimension(spec.name, previous), spec.sk)
+        open_after, closed_now, highest = scd2_merge_step(open_before, snap, spec, day, max_sk)
         wh.write_dim_day(spec.name, day, open_after, closed_now)
+        return highest
+    stored = wh.dim_type1(spec.name, previous)
+    if on_missing == "keep":
+        highest_given = _type1_highest_given(wh, spec, previous)
     else:
-        stored = wh.dim_type1(spec.name, previous)
-        if on_missing == "keep":
-            max_sk = _type1_highest_given(wh, spec, previous)
-        else:
-            max_sk = max_surrogate_key(stored, spec.sk)
-        merged = scd1_merge(stored, snap, spec, on_missing=on_missing, max_sk=max_sk)
-        wh.write_type1_day(spec.name, day, merged)
+        highest_given = max_surrogate_key(stored, spec.sk)
+    merged = scd1_merge(stored, snap, spec, on_missing=on_missing, max_sk=highest_given)
+    wh.write_type1_day(spec.name, day, merged)
+    return None
 
 
 def _type1_highest_given(wh: Warehouse, spec, previous) -> int:
@@ -131,16 +138,23 @@ def replay_dimension(src: Sources, wh: Warehouse, dim: str, on_missing: str = "d
                      days: list[dt.date] | None = None) -> DataFrame:
     """Build ``dim`` from an empty history by merging every landing day in order.
 
-    The table is written after each day; already loaded days of this
-    dimension are skipped, so a restart continues where it stopped.
+    Every day's snapshot is validated first, in one job; the table is then
+    written after each day.  Already loaded days of this dimension are
+    skipped, so a restart continues where it stopped.
     """
     spec = SPECS[dim]
-    days = days or src.landing_days(SOURCE_OF[dim])
+    table = SOURCE_OF[dim]
+    days = days or src.landing_days(table)
+    require_valid_snapshots({table: (src.table(table), SNAPSHOT_TABLES[table])})
     done = set(_dim_days(wh, spec))
     previous = None
+    highest = None
     for day in days:
         if day not in done:
-            merge_dimension_day(dim, src, wh, day, previous, on_missing=on_missing)
+            highest = merge_dimension_day(dim, src, wh, day, previous, on_missing=on_missing,
+                                          validate=False, max_sk=highest)
+        else:
+            highest = None
         previous = day
     return dimension_after(wh, dim, previous)
 
