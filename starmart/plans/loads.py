@@ -21,7 +21,11 @@ from starmart.sources.schemas import STAR_SCHEMAS
 from starmart.sources.tables import Sources, parse_day
 from starmart.sources.warehouse import Warehouse, replace_table
 
-DEFAULT_DAY = "2024-05-12"
+
+
+def _day_or_last(src: Sources, day) -> dt.date:
+    """``day`` as a date, or the last landing day when none is given."""
+    return parse_day(day) if day is not None else src.landing_days("shopper")[-1]
 
 
 def _warehouse(spark: SparkSession, name: str, root: str | None) -> Warehouse:
@@ -157,15 +161,15 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, root: str | None =
     return pipeline.backfill(src, wh)
 
 
-def daily_load(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
+def daily_load(spark: SparkSession, source_dir: str, day=None,
                root: str | None = None) -> DataFrame:
     """Load one day on a warehouse that holds all earlier landing days.
 
     Without a warehouse root, the earlier days are loaded first into a fresh
     one, then ``day`` is loaded; returns the fact rows of ``day``.
     """
-    day = parse_day(day)
     src = Sources(spark, source_dir)
+    day = _day_or_last(src, day)
     wh = _warehouse(spark, "warehouse", root)
     earlier = [d for d in src.landing_days("shopper") if d < day]
     pipeline.backfill(src, wh, earlier)
@@ -192,28 +196,30 @@ def rebuild_sales_fact(spark: SparkSession, source_dir: str, root: str | None =
         STAR_SCHEMAS["fct_sale"].fieldNames())
 
 
-def ingest_master_snapshots(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
+def ingest_master_snapshots(spark: SparkSession, source_dir: str, day=None,
                             root: str | None = None) -> DataFrame:
-    """Land one day's master tables; report rows landed per table."""
-    day = parse_day(day)
+    """Land one day's master tables (default: the last landing day); rows landed per table."""
+    src = Sources(spark, source_dir)
+    day = _day_or_last(src, day)
     wh = _warehouse(spark, "raw", root)
-    counts = pipeline.ingest_master_snapshots(Sources(spark, source_dir), wh, day)
+    counts = pipeline.ingest_master_snapshots(src, wh, day)
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
-def ingest_daily_order_slice(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
+def ingest_daily_order_slice(spark: SparkSession, source_dir: str, day=None,
                              root: str | None = None) -> DataFrame:
-    """Land the order headers dated exactly ``day``."""
+    """Land the order headers dated exactly ``day`` (default: the last landing day)."""
+    src = Sources(spark, source_dir)
     wh = _warehouse(spark, "raw", root)
-    return pipeline.ingest_daily_order_slice(Sources(spark, source_dir), wh, parse_day(day))
+    return pipeline.ingest_daily_order_slice(src, wh, _day_or_last(src, day))
 
 
-def ingest_daily_line_slice(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
+def ingest_daily_line_slice(spark: SparkSession, source_dir: str, day=None,
                             root: str | None = None) -> DataFrame:
-    """Land the order lines of the orders dated ``day``."""
+    """Land the order lines of the orders dated ``day`` (default: the last landing day)."""
     src = Sources(spark, source_dir)
     wh = _warehouse(spark, "raw", root)
-    pipeline.ingest_daily_order_slice(src, wh, parse_day(day))
+    pipeline.ingest_daily_order_slice(src, wh, _day_or_last(src, day))
     return pipeline.ingest_daily_line_slice(src, wh)
 
 
