@@ -42,19 +42,22 @@ GROUP BY 1, 2
 """
 
 
-def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue, units and fact rows per customer country and calendar month."""
-    star = StarHistory(Sources(spark, source_dir))
-    fact = star.fact(keys=("customer",)).withColumn(
-        "year_month", (F.col("date_key") / 100).cast("int"))
+def country_month_revenue(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Revenue, units and fact rows per customer country and ``yyyyMM`` of the fact."""
+    fact = fact.withColumn("year_month", (F.col("date_key") / 100).cast("int"))
     return star_query(
-        fact, {"customer_sk": (star.dimension("customer"), "customer_sk")},
-        ["country", "year_month"],
+        fact, {"customer_sk": (dim_customer, "customer_sk")}, ["country", "year_month"],
         {"revenue": F.sum("sub_total").cast(MONEY), "units": F.sum("quantity").cast("long"),
          "line_rows": F.count(F.lit(1))},
     )
 
 
+def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and fact rows per customer country and calendar month."""
+    star = StarHistory(Sources(spark, source_dir))
+    return country_month_revenue(star.fact(keys=("customer",)), star.dimension("customer"))
+
+
 CATEGORY_SALES_ROLLUP_SQL = f"""
 WITH days AS (SELECT DISTINCT snapshotDate AS d FROM shopper WHERE snapshotDate IS NOT NULL),
 flat AS ({PRODUCT_FLAT_SQL}),
@@ -76,8 +79,13 @@ FROM x GROUP BY ROLLUP (parent_category_name, category_name)
 def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and units by parent category and category, with subtotals and a grand total."""
     star = StarHistory(Sources(spark, source_dir))
-    fact = star.fact(keys=("product",)).where(F.col("product_sk").isNotNull())
-    prod = star.dimension("product").select(
+    return category_rollup(star.fact(keys=("product",)), star.dimension("product"))
+
+
+def category_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Rollup of the fact over (parent category, category) with ``level`` 2, 1, 0."""
+    fact = fact.where(F.col("product_sk").isNotNull())
+    prod = dim_product.select(
         F.col("product_sk").alias("_sk"), "parent_category_name", "category_name")
     j = fact.join(prod, fact["product_sk"] == prod["_sk"], "inner")
     g = j.rollup("parent_category_name", "category_name").agg(
@@ -97,11 +105,16 @@ WHERE h.effective_date <= DATE '2024-05-09' AND DATE '2024-05-09' < h.expiration
 """
 
 
+def versions_valid_on(dim: DataFrame, day: dt.date) -> DataFrame:
+    """Rows of a type-2 dimension valid on ``day``: ``effective_date <= day < expiration_date``."""
+    return dim.where((F.col("effective_date") <= F.lit(day))
+                     & (F.lit(day) < F.col("expiration_date")))
+
+
 def customer_as_of(spark: SparkSession, source_dir: str, as_of="2024-05-09") -> DataFrame:
     """The customer dimension as it stood on ``as_of``: the version valid that day."""
-    day = parse_day(as_of)
     hist = dimension_history(Sources(spark, source_dir), "customer")
-    return hist.where((F.col("effective_date") <= F.lit(day)) & (F.lit(day) < F.col("expiration_date")))
+    return versions_valid_on(hist, parse_day(as_of))
 
 
 SCD2_INTEGRITY_REPORT_SQL = f"""

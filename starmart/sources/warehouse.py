@@ -144,6 +144,10 @@ class Warehouse:
         replace_partition(rows.select(cols).withColumn("load_date", F.lit(day)),
                           self.star_path(name), "load_date", day)
 
+    def latest_loaded(self) -> dt.date | None:
+        days = self.loaded_days()
+        return days[-1] if days else None
+
     # --- fact -------------------------------------------------------------------
     def fact(self) -> DataFrame:
         return self.read_or_empty(self.star_path("fct_sale"), STAR_SCHEMAS["fct_sale"]).select(

@@ -93,3 +93,17 @@ def test_fact_reads_prune_partitions(spark, built, capsys):
     fact = Warehouse(spark, root).fact().where(F.col("date_key") == 20240512)
     plan = plan_text(fact, capsys)
     assert "PartitionFilters: [isnotnull(date_key" in plan
+
+
+def test_reports_over_the_stored_star_equal_the_jobs(spark, built):
+    from starmart.plans import star_reports as sr
+
+    folder, root, _ = built
+    wh = Warehouse(spark, root)
+    last = wh.latest_loaded()
+    stored = sr.country_month_revenue(wh.fact(), wh.dimension("dim_customer", last))
+    assert norm_rows(stored.collect()) == norm_rows(
+        sr.revenue_by_country_month(spark, folder).collect())
+    rollup = sr.category_rollup(wh.fact(), wh.dimension("dim_product", last))
+    assert norm_rows(rollup.collect()) == norm_rows(
+        sr.category_sales_rollup(spark, folder).collect())
