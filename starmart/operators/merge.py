@@ -177,13 +177,23 @@ def scd2_merge(
 ) -> DataFrame:
     """The whole type-2 table after merging ``snapshot`` on ``as_of``.
 
-    Closed versions pass through untouched; open ones are compared with the
-    snapshot on the tracked columns.  An unchanged key keeps its stored row
-    (untracked columns stay as stored).
+    Closed versions (any flag other than 1, NULL included) pass through
+    untouched; open ones are compared with the snapshot on the tracked
+    columns.  An unchanged key keeps its stored row (untracked columns stay
+    as stored).  An ``as_of`` before the newest stored change is refused.
     """
-    max_sk = max_surrogate_key(history, spec.sk)
-    closed = history.where(F.col("current_flag") != 1)
-    open_rows = history.where(F.col("current_flag") == 1)
+    stats = history.agg(
+        F.max(spec.sk).alias("sk"),
+        F.max("effective_date").alias("eff"),
+        F.max(F.when(F.col("expiration_date") != F.lit(spec.open_end),
+                     F.col("expiration_date"))).alias("exp"),
+    ).collect()[0]
+    newest = max([d for d in (stats["eff"], stats["exp"]) if d is not None], default=None)
+    if newest is not None and as_of < newest:
+        raise ValueError(f"as_of {as_of} is before the newest stored change {newest}")
+    max_sk = int(stats["sk"] or 0)
+    closed = history.where(~F.col("current_flag").eqNullSafe(1))
+    open_rows = history.where(F.col("current_flag").eqNullSafe(1))
     open_after, closed_now = scd2_merge_parts(open_rows, snapshot, spec, as_of, max_sk)
     return closed.select(spec.columns).unionByName(closed_now).unionByName(open_after)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import date_key
+from starmart.operators.keys import lookup_surrogate_key
 from starmart.sources.schemas import FACT_COLUMNS
 
 
@@ -24,10 +25,6 @@ def order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(line_cols, orders["orderID"] == line_cols["_line_order"], "left")
 
 
-def _key_map(dim: DataFrame, key: str, sk: str, prefix: str) -> DataFrame:
-    return dim.select(F.col(key).alias(prefix + "_key"), F.col(sk).alias(sk))
-
-
 def build_fact(
     orders: DataFrame,
     lines: DataFrame,
@@ -47,8 +44,7 @@ def build_fact(
         ("promotionID", promotion, "promotion_id", "promotion_sk"),
     ]
     for fact_key, dim, key, sk in lookups:
-        km = _key_map(dim, key, sk, sk)
-        rows = rows.join(km, rows[fact_key] == km[sk + "_key"], "left").drop(sk + "_key")
+        rows = lookup_surrogate_key(rows, fact_key, dim, key, sk)
     return rows.select(
         date_key("orderDate").alias("date_key"),
         "employee_sk", "customer_sk", "product_sk", "branch_sk", "promotion_sk",

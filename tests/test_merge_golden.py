@@ -109,3 +109,15 @@ def test_upsert_last_row_wins(spark):
                                   "k string, v string, o int")
     got = upsert_by_key(target, batch, "k", ["o"]).collect()
     assert sorted(tuple(r) for r in got) == [("A", "new"), ("B", "keep"), ("C", "c")]
+
+
+def test_merge_refuses_a_past_date_and_keeps_odd_flags(spark):
+    history = spark.createDataFrame([
+        (1, "A", "Ann", "1", "X", D1, END, 1),
+        (2, "B", "Bo", "2", "X", D0, D1, None),
+    ], HIST)
+    snap = spark.createDataFrame([("A", "Ann", "1", "X")], SNAP)
+    with pytest.raises(ValueError):
+        scd2_merge(history, snap, SPEC, D0)
+    out = {r.sk for r in scd2_merge(history, snap, SPEC, D2).collect()}
+    assert out == {1, 2}
