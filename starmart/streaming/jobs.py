@@ -143,7 +143,9 @@ def late_order_counts(spark: SparkSession, orders_path: str, root: str, checkpoi
     An order is late when its date is more than ``delay_days`` before the
     greatest order date of all orders with a smaller orderID.  That maximum
     is carried from batch to batch in a one-row state table, and within a
-    batch computed as a distributed running maximum in orderID order.
+    batch computed as a distributed running maximum in orderID order.  Every
+    write of a batch replaces that batch's own partition, so a micro-batch
+    that runs again after a failure leaves the same tables.
     """
     state_path = os.path.join(root, "watermark_state")
     counts_path = os.path.join(root, "batch_counts")
@@ -151,7 +153,8 @@ def late_order_counts(spark: SparkSession, orders_path: str, root: str, checkpoi
 
     def carried_max(batch_id: int):
         try:
-            st = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
+            st = spark.read.schema("max_date date, batch_id long").parquet(state_path) \
+                .where(F.col("batch_id") < batch_id)
         except Exception as exc:  # no batch has finished yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -166,8 +169,8 @@ def late_order_counts(spark: SparkSession, orders_path: str, root: str, checkpoi
         marked = marked.withColumn(
             "late", F.col("_wm_max").isNotNull()
             & (F.col("orderDate") < F.date_sub(F.col("_wm_max"), delay_days))).cache()
-        marked.where("late").select("orderID", "orderDate", F.lit(batch_id).alias("batch_id")) \
-            .write.mode("append").parquet(late_path)
+        marked.where("late").select("orderID", "orderDate").write.mode("overwrite") \
+            .parquet(os.path.join(late_path, f"batch_id={batch_id}"))
         marked.groupBy("orderDate").agg(
             F.count(F.when(~F.col("late"), 1)).alias("accepted"),
             F.count(F.when(F.col("late"), 1)).alias("late"),
@@ -176,8 +179,8 @@ def late_order_counts(spark: SparkSession, orders_path: str, root: str, checkpoi
         newest = marked.agg(F.max("orderDate")).collect()[0][0]
         if before is not None and (newest is None or newest < before):
             newest = before
-        spark.createDataFrame([(batch_id, newest)], "batch_id long, max_date date") \
-            .write.mode("append").parquet(state_path)
+        spark.createDataFrame([(newest,)], "max_date date").write.mode("overwrite") \
+            .parquet(os.path.join(state_path, f"batch_id={batch_id}"))
         marked.unpersist()
 
     q = (read_stream(spark, orders_path, "sale_order").writeStream
