@@ -207,15 +207,24 @@ def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
     require_valid_snapshots(
         {SOURCE_OF[dim]: (raw.table(SOURCE_OF[dim]), SNAPSHOT_TABLES[SOURCE_OF[dim]])
          for dim in SPECS})
-    run_concurrently(
-        lambda dim: merge_dimension_day(dim, raw, wh, day, previous, validate=False), SPECS)
+    known = wh.highest_keys_after(previous) if previous else {}
+    highest: dict[str, int] = {}
+
+    def merge(dim: str) -> None:
+        spec = SPECS[dim]
+        start = 0 if previous is None else known.get(spec.name)
+        top = merge_dimension_day(dim, raw, wh, day, previous, validate=False, max_sk=start)
+        if top is not None:
+            highest[spec.name] = top
+
+    run_concurrently(merge, SPECS)
     fact = build_fact(
         raw.table("sale_order"), raw.table("order_detail"),
         *[open_versions(wh, dim, day) for dim in ("customer", "employee", "branch",
                                                    "product", "promotion")],
     )
     wh.write_fact_day(day, fact)
-    wh.mark_loaded(day)
+    wh.mark_loaded(day, highest)
     key = day.year * 10000 + day.month * 100 + day.day
     return wh.fact().where(F.col("date_key") == key)
 

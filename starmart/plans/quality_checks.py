@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import row_hash
+
 
 class SnapshotError(ValueError):
     """A daily snapshot has NULL keys or conflicting rows for one key."""
@@ -31,31 +33,32 @@ def snapshot_key_report(rows: DataFrame, key: str, day_col: str = "snapshotDate"
 
 def require_valid_snapshot(rows: DataFrame, key: str, what: str) -> None:
     """Raise :class:`SnapshotError` when a snapshot has NULL or conflicting keys."""
-    bad = (
-        snapshot_key_report(rows, key)
-        .where((F.col("null_keys") > 0) | (F.col("conflicting_keys") > 0))
-        .limit(5).collect()
-    )
-    if bad:
-        details = ", ".join(
-            f"{r[0]}: {r['null_keys']} NULL keys, {r['conflicting_keys']} conflicting keys"
-            for r in bad)
-        raise SnapshotError(f"{what} snapshot rejected ({details})")
+    require_valid_snapshots({what: (rows, key)})
 
 
 def require_valid_snapshots(tables: dict[str, tuple[DataFrame, str]]) -> None:
-    """Check several snapshot tables in one job; raise on the first bad one found.
+    """Check several snapshot tables in one job; raise on the first bad ones found.
 
-    ``tables`` maps a table name to ``(rows, key column)``.
+    ``tables`` maps a table name to ``(rows, key column)``.  Rows of one key
+    and day conflict when their digests differ, so one aggregation of
+    (count, min digest, max digest) per table, day and key decides it —
+    a single shuffle whatever the number of tables.
     """
-    reports = None
+    parts = None
     for name, (rows, key) in tables.items():
-        rep = snapshot_key_report(rows, key).select(F.lit(name).alias("table_name"), "*")
-        reports = rep if reports is None else reports.unionByName(rep)
-    bad = reports.where((F.col("null_keys") > 0) | (F.col("conflicting_keys") > 0)).limit(5) \
-        .collect()
+        part = rows.select(
+            F.lit(name).alias("table_name"), F.col("snapshotDate").alias("day"),
+            F.col(key).cast("string").alias("key"), row_hash(rows.columns).alias("digest"))
+        parts = part if parts is None else parts.unionByName(part)
+    per_key = parts.groupBy("table_name", "day", "key").agg(
+        F.min("digest").alias("lo"), F.max("digest").alias("hi"))
+    bad = per_key.where(F.col("key").isNull() | (F.col("lo") != F.col("hi"))) \
+        .groupBy("table_name", "day").agg(
+            F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
+            F.count(F.when(F.col("key").isNotNull(), 1)).alias("conflicting_keys")) \
+        .limit(5).collect()
     if bad:
         details = ", ".join(
-            f"{r['table_name']} {r['snapshotDate']}: {r['null_keys']} NULL keys, "
+            f"{r['table_name']} {r['day']}: NULL keys present={r['null_keys'] > 0}, "
             f"{r['conflicting_keys']} conflicting keys" for r in bad)
         raise SnapshotError(f"snapshot rejected ({details})")

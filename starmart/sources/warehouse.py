@@ -30,6 +30,7 @@ from starmart.sources.tables import Sources
 LOG_SCHEMA = T.StructType([
     T.StructField("load_day", T.DateType(), False),
     T.StructField("loaded_at", T.TimestampType(), True),
+    T.StructField("highest_keys", T.MapType(T.StringType(), T.LongType()), True),
 ])
 
 
@@ -93,10 +94,22 @@ class Warehouse:
         rows = self.read_or_empty(self.log_path, LOG_SCHEMA).select("load_day").distinct()
         return sorted(r[0] for r in rows.collect())
 
-    def mark_loaded(self, day: dt.date) -> None:
-        row = self.spark.createDataFrame([(day,)], "load_day date").withColumn(
-            "loaded_at", F.current_timestamp())
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+    def mark_loaded(self, day: dt.date, highest_keys: dict[str, int] | None = None) -> None:
+        """Record ``day`` as fully loaded, with each dimension's highest surrogate key."""
+        row = self.spark.createDataFrame(
+            [(day, highest_keys or {})],
+            "load_day date, highest_keys map<string,bigint>",
+        ).withColumn("loaded_at", F.current_timestamp())
+        row.select("load_day", "loaded_at", "highest_keys").coalesce(1) \
+            .write.mode("append").parquet(self.log_path)
+
+    def highest_keys_after(self, day: dt.date | None) -> dict[str, int]:
+        """Highest surrogate keys recorded when ``day`` was loaded (empty if unknown)."""
+        if day is None:
+            return {}
+        rows = self.read_or_empty(self.log_path, LOG_SCHEMA).where(
+            F.col("load_day") == F.lit(day)).select("highest_keys").limit(1).collect()
+        return dict(rows[0][0] or {}) if rows else {}
 
     def last_loaded_before(self, day: dt.date) -> dt.date | None:
         earlier = [d for d in self.loaded_days() if d < day]
