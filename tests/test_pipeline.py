@@ -107,3 +107,31 @@ def test_reports_over_the_stored_star_equal_the_jobs(spark, built):
     rollup = sr.category_rollup(wh.fact(), wh.dimension("dim_product", last))
     assert norm_rows(rollup.collect()) == norm_rows(
         sr.category_sales_rollup(spark, folder).collect())
+
+
+def test_a_failed_day_stops_later_days_and_a_rerun_resumes(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from starmart.plans.quality_checks import SnapshotError
+    from tests.conftest import TABLES
+
+    src = Sources(spark, sf001)
+    days = src.landing_days("shopper")
+    bad_dir, good_dir = tmp_path / "bad", tmp_path / "good"
+    for t in TABLES:
+        df = src.table(t)
+        df.write.parquet(str(good_dir / f"{t}.parquet"))
+        if t == "shopper":
+            # a made-up second row for one customer on the third day, with another phone
+            clash = df.where(F.col("snapshotDate") == F.lit(days[2])).limit(1) \
+                .withColumn("phone", F.lit("000-made-up"))
+            df = df.unionByName(clash)
+        df.write.parquet(str(bad_dir / f"{t}.parquet"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(SnapshotError):
+        pipeline.backfill(Sources(spark, str(bad_dir)), wh)
+    assert wh.loaded_days() == days[:2]
+    assert wh.dim_open("dim_customer", days[2]).count() == 0
+    fact = pipeline.backfill(Sources(spark, str(good_dir)), wh)
+    assert wh.loaded_days() == days
+    assert norm_rows(fact.collect()) == norm_rows(loads.StarHistory(src).fact().collect())
