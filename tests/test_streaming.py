@@ -55,3 +55,22 @@ def test_restart_neither_loses_nor_repeats(spark, folder, tmp_path):
     tail.coalesce(1).write.mode("append").parquet(ofeed)
     got = jobs.late_order_counts(spark, ofeed, str(tmp_path / "late"), str(tmp_path / "lc"))
     assert_same_rows(got, folder, jobs.STREAM_LATE_ORDER_COUNTS_SQL)
+
+
+def test_customer_stream_across_restart_and_redelivery(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = Sources(spark, sf001)
+    days = src.landing_days("shopper")
+    shopper = src.table("shopper")
+    feed = str(tmp_path / "feed")
+    root, ckpt = str(tmp_path / "wh"), str(tmp_path / "ckpt")
+    for d in days[:3]:
+        shopper.where(F.col("snapshotDate") == F.lit(d)).coalesce(1).write.mode("append").parquet(feed)
+    jobs.customer_scd2_stream(spark, feed, src, root, ckpt)
+    for d in days[3:]:
+        shopper.where(F.col("snapshotDate") == F.lit(d)).coalesce(1).write.mode("append").parquet(feed)
+    shopper.where(F.col("snapshotDate") == F.lit(days[1])).coalesce(1).write.mode("append") \
+        .parquet(feed)
+    final = jobs.customer_scd2_stream(spark, feed, src, root, ckpt)
+    assert_same_rows(final, sf001, DIM_CUSTOMER_SQL)
