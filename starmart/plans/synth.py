@@ -33,6 +33,12 @@ SHOP_WORDS = ["Boutique", "Outfitters", "Closet", "Threads", "Wardrobe", "Atelie
 # Staff positions below the store manager and their relative weights.
 STAFF_POSITIONS = [("Sales Associate", 50), ("Cashier", 10), ("Stock Clerk", 10),
                    ("Assistant Manager", 5)]
+# Advertising media of promotions, drawn uniformly.
+AD_MEDIA = ["Email", "Social Media", "Television", "Radio", "Print", "Billboard",
+            "In-Store Display"]
+# Promotion types, drawn uniformly.
+PROMOTION_TYPES = ["Percentage Discount", "Buy One Get One", "Bundle Deal", "Free Delivery",
+                   "Seasonal Offer", "Clearance", "Loyalty Reward", "Flash Sale", "Gift With Purchase"]
 # Line discounts and their relative weights.
 DISCOUNTS = [("0.00", 50), ("0.05", 10), ("0.10", 10), ("0.15", 10), ("0.20", 10),
              ("0.30", 5), ("0.40", 5)]
@@ -95,6 +101,37 @@ def sample_foreign_key(rows: DataFrame, row_id: str, parent: DataFrame, key: str
     return picked.join(p, "_pick_" + out, "left").drop("_pick_" + out)
 
 
+def gen_promotions(spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42,
+                   first: dt.date = dt.date(2021, 1, 1), last: dt.date = dt.date(2023, 12, 31)
+                   ) -> DataFrame:
+    """``n`` promotions (default: as many as the last promotion snapshot holds).
+
+    Ids ``P`` plus five digits from 1; the name counts from 0; the
+    description is empty; the start lies in ``first``..``last`` and the end
+    between the start and ``last``.
+    """
+    if n is None:
+        src = Sources(spark, source_dir)
+        n = src.snapshot("promotion", src.landing_days("promotion")[-1]).count()
+    base = spark.range(1, n + 1).withColumnRenamed("id", "i")
+    start = random_date(first, last, draw(seed, "start", F.col("i")))
+    span = F.datediff(F.lit(last), start) + 1
+    end = F.date_add(start, (draw(seed, "end", F.col("i")) % span).cast("int"))
+    word = F.element_at(F.array(*[F.lit(w) for w in ("Spring", "Summer", "Autumn", "Winter",
+                                                        "Member", "Launch")]),
+                        (draw(seed, "pname", F.col("i")) % 6 + 1).cast("int"))
+    return base.select(
+        format_business_key("P", F.col("i"), 5).alias("promotionID"),
+        F.concat(word, F.lit(" Offer "), (F.col("i") - 1).cast("string")).alias("promotionName"),
+        F.lit("").alias("promotionDescription"),
+        start.alias("startDate"), end.alias("endDate"),
+        weighted_choice([(m, 1) for m in AD_MEDIA], draw(seed, "media", F.col("i")))
+        .alias("adsMediaType"),
+        weighted_choice([(t, 1) for t in PROMOTION_TYPES], draw(seed, "ptype", F.col("i")))
+        .alias("promotionType"),
+    )
+
+
 def gen_customers(spark: SparkSession, source_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
     """``n`` customers with invented names, phone, e-mail and a city of the city table."""
     base = spark.range(1, n + 1).withColumnRenamed("id", "i")

@@ -62,3 +62,12 @@ def test_branches_use_smallest_addresses(spark, folder):
     b = synth.gen_branches(spark, folder).collect()
     addresses = sorted(r[0] for r in duckdb_rows(folder, "SELECT addressID FROM address"))
     assert sorted(r.addressID for r in b) == addresses[:len(b)]
+
+
+def test_promotions(spark, folder):
+    rows = synth.gen_promotions(spark, folder, n=200, seed=9).collect()
+    assert len(rows) == 200 and rows[0].promotionID.startswith("P")
+    assert {r.promotionName.split()[-1] for r in rows} == {str(i) for i in range(200)}
+    assert all(r.startDate <= r.endDate <= synth.dt.date(2023, 12, 31) for r in rows)
+    assert all(r.startDate >= synth.dt.date(2021, 1, 1) and r.promotionDescription == ""
+               for r in rows)
