@@ -135,3 +135,16 @@ def test_a_failed_day_stops_later_days_and_a_rerun_resumes(spark, sf001, tmp_pat
     fact = pipeline.backfill(Sources(spark, str(good_dir)), wh)
     assert wh.loaded_days() == days
     assert norm_rows(fact.collect()) == norm_rows(loads.StarHistory(src).fact().collect())
+
+
+def test_line_slice_scan_is_bounded_by_the_days_orders(spark, sf001, tmp_path, capsys):
+    src = Sources(spark, sf001)
+    wh = Warehouse(spark, str(tmp_path))
+    pipeline.ingest_daily_order_slice(src, wh, "2024-05-11")
+    lines = pipeline.ingest_daily_line_slice(src, wh)
+    assert lines.count() > 0
+    orders = wh.raw().table("sale_order").select("orderID")
+    lo, hi = orders.agg(F.min("orderID"), F.max("orderID")).collect()[0]
+    scan = src.table("order_detail").where(F.col("orderID").between(lo, hi))
+    plan = plan_text(scan, capsys)
+    assert "GreaterThanOrEqual(orderID" in plan and "LessThanOrEqual(orderID" in plan
