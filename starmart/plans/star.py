@@ -16,13 +16,26 @@ from starmart.operators.keys import lookup_surrogate_key
 from starmart.sources.schemas import FACT_COLUMNS
 
 
+LINE_COLUMNS = ("productID", "quantity", "discount", "unitPrice", "subTotal", "orderDetailID")
+
+
 def order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders with their distinct lines; an order without lines stays as one row."""
-    line_cols = lines.select(
-        F.col("orderID").alias("_line_order"), "productID", "quantity", "discount",
-        "unitPrice", "subTotal", "orderDetailID",
-    ).distinct()
-    return orders.join(line_cols, orders["orderID"] == line_cols["_line_order"], "left")
+    """Orders with their distinct lines; an order without lines stays as one row.
+
+    Written as an inner join plus the orders without any line (a left anti
+    join on the lines' distinct order ids) rather than one left outer join:
+    adaptive execution can split a skewed key on either side of an inner
+    join, but never on the non-preserved side of an outer join, so an order
+    holding a large share of all lines still spreads over many tasks.
+    """
+    line_cols = lines.select(F.col("orderID").alias("_line_order"), *LINE_COLUMNS).distinct()
+    matched = orders.join(line_cols, orders["orderID"] == line_cols["_line_order"], "inner")
+    with_lines = line_cols.select("_line_order").distinct()
+    lineless = orders.join(with_lines, orders["orderID"] == with_lines["_line_order"],
+                           "left_anti")
+    empty = [F.lit(None).cast(line_cols.schema[c].dataType).alias(c)
+             for c in ("_line_order", *LINE_COLUMNS)]
+    return matched.unionByName(lineless.select(*orders.columns, *empty))
 
 
 def build_fact(
