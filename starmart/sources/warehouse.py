@@ -172,12 +172,35 @@ class Warehouse:
                           self.star_path("fct_sale"), "date_key", key)
 
 
-def overwrite_reading_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``, which may itself read ``path``.
+def write_new_version(df: DataFrame, table_path: str) -> int:
+    """Replace a table's rows by writing them as its next version; returns the version.
 
-    Overwriting a path that the plan still reads from would delete its input
-    first, so the frame is materialised in the checkpoint folder before the
-    old files are replaced.
+    Versions are folders ``version=<n>`` under ``table_path``.  The frame may
+    read the table's current version: the new rows go to a new folder, so
+    nothing it reads is touched, and nothing is deleted.
     """
-    staged = df.checkpoint(eager=True)
-    staged.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    current = latest_version(spark, table_path)
+    version = (current or 0) + 1
+    df.write.mode("errorifexists").parquet(os.path.join(table_path, f"version={version}"))
+    return version
+
+
+def latest_version(spark: SparkSession, table_path: str) -> int | None:
+    """Highest version number written under ``table_path`` (None when there is none)."""
+    try:
+        versions = spark.read.parquet(table_path).select("version").distinct().collect()
+    except Exception as exc:  # a table that was never written has no version
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
+                or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    return max((int(r[0]) for r in versions), default=None)
+
+
+def read_latest_version(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of a versioned table's newest version."""
+    version = latest_version(spark, table_path)
+    if version is None:
+        raise ValueError(f"no version written under {table_path}")
+    return spark.read.parquet(os.path.join(table_path, f"version={version}"))

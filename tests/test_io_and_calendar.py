@@ -8,7 +8,7 @@ from starmart.plans.calendar import gen_calendar, load_calendar_csv
 from starmart.plans.star import star_query
 from starmart.sources.files import read_csv_by_position
 from starmart.sources.schemas import SOURCE_SCHEMAS
-from starmart.sources.warehouse import overwrite_reading_table
+from starmart.sources.warehouse import read_latest_version, write_new_version
 
 
 def test_calendar_rules(spark):
@@ -48,11 +48,13 @@ def test_csv_by_position_keeps_text_and_nulls_empties(spark, tmp_path):
     assert tuple(rows[1]) == (2, "High St", "Unit 4", "North", None, "00042")
 
 
-def test_overwrite_of_a_table_being_read(spark, tmp_path):
+def test_new_version_of_a_table_being_read(spark, tmp_path):
     path = str(tmp_path / "t")
-    spark.range(5).write.parquet(path)
-    overwrite_reading_table(spark.read.parquet(path).withColumn("id", F.col("id") * 2), path)
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 2, 4, 6, 8]
+    assert write_new_version(spark.range(5), path) == 1
+    current = read_latest_version(spark, path)
+    assert write_new_version(current.withColumn("id", F.col("id") * 2), path) == 2
+    assert sorted(r.id for r in read_latest_version(spark, path).collect()) == [0, 2, 4, 6, 8]
+    assert sorted(r.id for r in spark.read.parquet(path + "/version=1").collect()) == list(range(5))
 
 
 def test_star_query_joins_any_version(spark):
