@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.ordering import global_running_max_before
 from starmart.plans import pipeline
+from starmart.plans.quality_checks import require_valid_snapshots
 from starmart.session import work_dir
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.tables import Sources
@@ -107,17 +108,25 @@ def customer_scd2_stream(spark: SparkSession, shopper_path: str, lookups: Source
         replace_table(lookups.table(t), wh.raw().path(t))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in batch.select("snapshotDate").where(
-            F.col("snapshotDate").isNotNull()).distinct().orderBy("snapshotDate").collect()]
+        loaded = wh.loaded_days()
+        newest = loaded[-1] if loaded else None
+        fresh = batch.where(F.col("snapshotDate").isNotNull())
+        if newest is not None:
+            fresh = fresh.where(F.col("snapshotDate") > F.lit(newest))
+        days = [r[0] for r in fresh.select("snapshotDate").distinct()
+                .orderBy("snapshotDate").collect()]
+        if not days:
+            return
+        require_valid_snapshots({"shopper": (fresh, "customerID")})
+        previous = newest
+        highest = wh.highest_keys_after(previous).get("dim_customer") if previous else 0
         for day in days:
-            loaded = wh.loaded_days()
-            if loaded and day <= loaded[-1]:
-                continue
-            replace_table(batch.where(F.col("snapshotDate") == F.lit(day)),
+            replace_table(fresh.where(F.col("snapshotDate") == F.lit(day)),
                           wh.raw().path("shopper"))
-            previous = loaded[-1] if loaded else None
-            pipeline.merge_dimension_day("customer", wh.raw(), wh, day, previous)
-            wh.mark_loaded(day)
+            highest = pipeline.merge_dimension_day("customer", wh.raw(), wh, day, previous,
+                                                   validate=False, max_sk=highest)
+            wh.mark_loaded(day, {"dim_customer": highest})
+            previous = day
 
     q = (read_stream(spark, shopper_path, "shopper").writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
