@@ -43,3 +43,19 @@ def test_change_counts_agree_with_pairwise_diff(spark, sf001):
     assert second["deletes"] == by_action.get("delete", 0)
     assert second["nochange"] == by_action.get("nochange", 0)
     assert counts.select("dimension").distinct().count() == 5
+
+
+@pytest.mark.parametrize("job", [sr.revenue_by_country_month, sr.top_cities_per_country,
+                                 sr.daily_change_counts])
+def test_results_do_not_depend_on_partition_count(spark, sf001, job):
+    from tests.conftest import norm_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        three = norm_rows(job(spark, sf001).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        eleven = norm_rows(job(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert three == eleven
