@@ -17,6 +17,7 @@ from starmart.operators.merge import snapshot_diff
 from starmart.plans.dimension_sql import (
     CUSTOMER_FLAT_SQL,
     DIM_CUSTOMER_SQL,
+    EMPLOYEE_FLAT_SQL,
     PRODUCT_FLAT_SQL,
 )
 from starmart.plans.dimensions import CUSTOMER, SOURCE_OF, SPECS, city_country, flattened_snapshot
@@ -461,3 +462,64 @@ def customer_geography(spark: SparkSession, source_dir: str, day=None) -> DataFr
     j = (shop.join(city.withColumnRenamed("cityID", "_ci"), shop["cityID"] == F.col("_ci"))
          .join(country, F.col("countryID") == F.col("_co")))
     return j.select("customerID", "firstName", "lastName", "city", "country")
+
+
+# --- more star queries over the backfilled fact ------------------------------------------------
+REVENUE_BY_STAFF_POSITION_SQL = f"""
+WITH days AS (SELECT DISTINCT snapshotDate AS d FROM shopper WHERE snapshotDate IS NOT NULL),
+flat AS ({EMPLOYEE_FLAT_SQL}),
+f AS (
+  SELECT o.orderDate, o.employeeID, l.subTotal, l.quantity
+  FROM sale_order o LEFT JOIN (SELECT DISTINCT * FROM order_detail) l ON l.orderID = o.orderID
+  WHERE o.orderDate IN (SELECT d FROM days)
+)
+SELECT e.position, CAST(sum(f.subTotal) AS DECIMAL(30,2)) AS revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS line_rows
+FROM f LEFT JOIN flat e ON e.employee_id = f.employeeID AND e.snapshotDate = f.orderDate
+GROUP BY 1
+"""
+
+
+def revenue_by_staff_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and fact rows by the seller's position at the time of the sale."""
+    star = StarHistory(Sources(spark, source_dir))
+    return star_query(
+        star.fact(keys=("employee",)), {"employee_sk": (star.dimension("employee"), "employee_sk")},
+        ["position"],
+        {"revenue": F.sum("sub_total").cast(MONEY), "units": F.sum("quantity").cast("long"),
+         "line_rows": F.count(F.lit(1))},
+    )
+
+
+REVENUE_BY_AD_MEDIUM_SQL = """
+WITH days AS (SELECT DISTINCT snapshotDate AS d FROM shopper WHERE snapshotDate IS NOT NULL),
+p AS (SELECT DISTINCT promotionID, snapshotDate, adsMediaType FROM promotion),
+f AS (
+  SELECT o.orderDate, o.promotionID, l.subTotal, l.quantity
+  FROM sale_order o LEFT JOIN (SELECT DISTINCT * FROM order_detail) l ON l.orderID = o.orderID
+  WHERE o.orderDate IN (SELECT d FROM days)
+)
+SELECT p.adsMediaType AS ads_media_type, CAST(sum(f.subTotal) AS DECIMAL(30,2)) AS revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS line_rows
+FROM f LEFT JOIN p ON p.promotionID = f.promotionID AND p.snapshotDate = f.orderDate
+GROUP BY 1
+"""
+
+
+def revenue_by_ad_medium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and fact rows by the advertising medium of the order's promotion.
+
+    The promotion is the type-1 row loaded on the order's day; orders without
+    a promotion, or whose promotion was not loaded that day, form the NULL group.
+    """
+    star = StarHistory(Sources(spark, source_dir))
+    fact = star.fact(keys=("promotion",)).withColumn("_day", F.to_date(
+        F.col("date_key").cast("string"), "yyyyMMdd"))
+    states = star.promotion_states().select(
+        F.col("load_date").alias("_p_day"), F.col("promotion_sk").alias("_p_sk"),
+        "ads_media_type")
+    j = fact.join(states, (fact["promotion_sk"] == states["_p_sk"])
+                  & (fact["_day"] == states["_p_day"]), "left")
+    return j.groupBy("ads_media_type").agg(
+        F.sum("sub_total").cast(MONEY).alias("revenue"),
+        F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("line_rows"))

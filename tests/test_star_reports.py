@@ -21,6 +21,9 @@ CASES = [
      sr.PRODUCT_LINE_RUNNING_REVENUE_SQL),
     ("snapshot_diff_customer", sr.snapshot_diff_customer, sr.SNAPSHOT_DIFF_CUSTOMER_SQL),
     ("customer_geography", sr.customer_geography, sr.CUSTOMER_GEOGRAPHY_SQL),
+    ("revenue_by_staff_position", sr.revenue_by_staff_position,
+     sr.REVENUE_BY_STAFF_POSITION_SQL),
+    ("revenue_by_ad_medium", sr.revenue_by_ad_medium, sr.REVENUE_BY_AD_MEDIUM_SQL),
 ]
 
 
