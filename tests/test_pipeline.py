@@ -148,3 +148,24 @@ def test_line_slice_scan_is_bounded_by_the_days_orders(spark, sf001, tmp_path, c
     scan = src.table("order_detail").where(F.col("orderID").between(lo, hi))
     plan = plan_text(scan, capsys)
     assert "GreaterThanOrEqual(orderID" in plan and "LessThanOrEqual(orderID" in plan
+
+
+def test_a_landing_day_without_orders(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import TABLES
+
+    src = Sources(spark, sf001)
+    days = src.landing_days("shopper")
+    folder = tmp_path / "src"
+    for t in TABLES:
+        df = src.table(t)
+        if t == "sale_order":
+            df = df.where(F.col("orderDate").isNull() | (F.col("orderDate") != F.lit(days[3])))
+        df.write.parquet(str(folder / f"{t}.parquet"))
+    quiet = Sources(spark, str(folder))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    fact = pipeline.backfill(quiet, wh)
+    key = days[3].year * 10000 + days[3].month * 100 + days[3].day
+    assert fact.where(F.col("date_key") == key).count() == 0
+    assert norm_rows(fact.collect()) == norm_rows(loads.StarHistory(quiet).fact().collect())
