@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import null_safe_differs
-from starmart.operators.keys import assign_surrogate_keys
+from starmart.operators.keys import assign_surrogate_keys, number_rows
 from starmart.operators.merge import DimensionSpec
 
 
@@ -88,3 +88,60 @@ def scd2_history(
     numbered = assign_surrogate_keys(versions, ["_day_i", "_group", spec.key], spec.sk,
                                      offset=sk_offset)
     return numbered.select(spec.columns)
+
+
+def type1_drop_states(
+    snapshots: DataFrame,
+    spec: DimensionSpec,
+    days: Sequence[dt.date],
+) -> DataFrame:
+    """The type-1 table after each landing day when absent keys are dropped.
+
+    A key keeps its surrogate key for each run of consecutive landing days on
+    which it is present; a run starting on day ``s`` gets the highest key
+    present after day ``s - 1`` plus its rank among that day's new keys.  The
+    highest key present after day ``d`` belongs to the latest-started run
+    still present on ``d`` (earlier runs hold smaller keys), so it follows
+    from two numbers per day: the latest start among the runs present and
+    their highest rank.  Those per-day numbers reach the driver, nothing else.
+
+    Returns the table's columns plus ``load_date``.
+    """
+    if not days:
+        raise ValueError("at least one landing day is required")
+    spark = snapshots.sparkSession
+    ordered = sorted(set(days))
+    index = day_index(spark, ordered)
+    rows = snapshots.join(F.broadcast(index), "snapshotDate", "inner")
+    by_key = Window.partitionBy(spec.key).orderBy("_day_i")
+    prev_i = F.lag("_day_i").over(by_key)
+    starts = prev_i.isNull() | (prev_i != F.col("_day_i") - 1)
+    run_start = F.max(F.when(F.col("_starts"), F.col("_day_i"))).over(
+        by_key.rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("_starts", starts).withColumn("_run", run_start).checkpoint()
+    runs = rows.where("_starts").select(spec.key, F.col("_run"))
+    numbered, _ = number_rows(runs, ["_run", spec.key], "_pos")
+    first_pos = {int(r["_run"]): int(r["p"]) for r in
+                 numbered.groupBy("_run").agg(F.min("_pos").alias("p")).collect()}
+    pos_map = F.create_map(*[x for s, p in sorted(first_pos.items())
+                             for x in (F.lit(s), F.lit(p))])
+    ranked = numbered.select(spec.key, "_run",
+                             (F.col("_pos") - F.element_at(pos_map, F.col("_run")) + 1)
+                             .alias("_rank"))
+    present = rows.select(spec.key, "_day_i", "_run").join(ranked, [spec.key, "_run"])
+    latest = {int(r["_day_i"]): (int(r["m"]["_run"]), int(r["m"]["_rank"])) for r in
+              present.groupBy("_day_i").agg(F.max(F.struct("_run", "_rank")).alias("m"))
+              .collect()}
+    highest_after = {-1: 0}
+    for d in range(len(ordered)):
+        if d in latest:
+            s, r = latest[d]
+            highest_after[d] = highest_after[s - 1] + r
+        else:
+            highest_after[d] = 0
+    base_map = F.create_map(*[x for d, m in sorted(highest_after.items())
+                              for x in (F.lit(d), F.lit(m))])
+    keyed = ranked.select(spec.key, "_run", (F.element_at(base_map, F.col("_run") - 1)
+                                             + F.col("_rank")).cast("long").alias(spec.sk))
+    return rows.join(keyed, [spec.key, "_run"]).select(
+        *spec.columns, F.col("snapshotDate").alias("load_date"))

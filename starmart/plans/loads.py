@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.history import scd2_history
+from starmart.operators.history import scd2_history, type1_drop_states
 from starmart.operators.merge import scd1_merge
 from starmart.plans import pipeline
 from starmart.plans.dimensions import SOURCE_OF, SPECS, flattened_snapshot
@@ -84,9 +84,12 @@ def dimension_history(src: Sources, dim: str, days: list[dt.date] | None = None)
 def promotion_states(src: Sources, days: list[dt.date], on_missing: str = "drop") -> DataFrame:
     """The type-1 promotion table after each landing day (``load_date`` column).
 
-    Type-1 numbering reuses dropped keys, so it is replayed day by day; the
-    table is small (one row per promotion) and each state is materialised.
+    Dropping absent keys is computed for all days at once
+    (:func:`starmart.operators.history.type1_drop_states`); keeping them is
+    replayed day by day.
     """
+    if on_missing == "drop":
+        return type1_drop_states(flattened_snapshot(src, "promotion"), SPECS["promotion"], days)
     spec = SPECS["promotion"]
     spark = src.spark
     state = spark.createDataFrame([], STAR_SCHEMAS[spec.name])

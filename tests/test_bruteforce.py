@@ -88,3 +88,39 @@ def test_rebuilt_fact_counts_and_customer_keys(spark, folder):
         GROUP BY 1""")
     got = fact.groupBy("customer_sk").count().collect()
     assert norm_rows(got) == norm_rows(want)
+
+
+def test_type1_daily_states_match_python_replay(spark, folder):
+    from starmart.plans.dimensions import SPECS, flattened_snapshot
+    from starmart.operators.history import type1_drop_states
+    from starmart.sources.tables import Sources
+
+    src = Sources(spark, folder)
+    days = src.landing_days("promotion")
+    snaps = promotion_snapshots(folder)
+    states = type1_drop_states(flattened_snapshot(src, "promotion"), SPECS["promotion"], days)
+    for i, day in enumerate(days):
+        want = norm_rows(replay_type1(snaps[: i + 1], keep=False))
+        got = norm_rows(states.where(states.load_date == day).drop("load_date").collect())
+        assert got == want, day
+
+
+def test_type1_states_with_gaps_and_returns(spark):
+    import datetime as dt
+
+    from starmart.operators.history import type1_drop_states
+    from starmart.operators.merge import DimensionSpec
+
+    spec = DimensionSpec(name="p", key="k", sk="sk", attributes=("v",), tracked=("v",),
+                         scd_type=1)
+    days = [dt.date(2024, 1, d) for d in range(1, 7)]
+    present = [{"A", "B", "C"}, {"A", "C"}, set(), {"B", "D"}, {"D", "E", "C"}, {"A", "E"}]
+    rows = [(k, f"{k}{i}", days[i]) for i, ks in enumerate(present) for k in sorted(ks)]
+    snaps = spark.createDataFrame(rows, "k string, v string, snapshotDate date")
+    states = type1_drop_states(snaps, spec, days)
+    python_days = [{k: (f"{k}{i}",) for k in ks} for i, ks in enumerate(present)]
+    for i, day in enumerate(days):
+        want = sorted((sk, k, *v) for sk, k, *v in replay_type1(python_days[: i + 1], keep=False))
+        got = sorted(tuple(r) for r in states.where(states.load_date == day)
+                     .drop("load_date").collect())
+        assert got == want, day
