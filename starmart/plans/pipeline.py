@@ -213,9 +213,14 @@ def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
             f"{day} is before the newest loaded day {loaded[-1]}; reload from a fresh warehouse")
     earlier = [d for d in loaded if d < day]
     previous = earlier[-1] if earlier else None
-    ingest_master_snapshots(src, wh, day, count=False)
-    ingest_daily_order_slice(src, wh, day)
-    ingest_daily_line_slice(src, wh)
+    def land(part: str) -> None:
+        if part == "masters":
+            ingest_master_snapshots(src, wh, day, count=False)
+        else:
+            ingest_daily_order_slice(src, wh, day)
+            ingest_daily_line_slice(src, wh)
+
+    run_concurrently(land, ["masters", "orders"])
     raw = wh.raw()
     require_valid_snapshots(
         {SOURCE_OF[dim]: (raw.table(SOURCE_OF[dim]), SNAPSHOT_TABLES[SOURCE_OF[dim]])
