@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,11 +138,16 @@ class Warehouse:
 
     def write_dim_day(self, name: str, day: dt.date, open_rows: DataFrame,
                       closed_now: DataFrame) -> None:
+        """Write the versions closed on ``day`` and the open set after it, side by side."""
         cols = STAR_SCHEMAS[name].fieldNames()
-        replace_partition(closed_now.select(cols), self.star_path(name, "closed"),
-                          "expiration_date", day)
-        replace_partition(open_rows.select(cols).withColumn("load_date", F.lit(day)),
-                          self.star_path(name, "open"), "load_date", day)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            closed = pool.submit(replace_partition, closed_now.select(cols),
+                                 self.star_path(name, "closed"), "expiration_date", day)
+            opened = pool.submit(
+                replace_partition, open_rows.select(cols).withColumn("load_date", F.lit(day)),
+                self.star_path(name, "open"), "load_date", day)
+            closed.result()
+            opened.result()
 
     # --- type-1 dimension -----------------------------------------------------
     def dim_type1(self, name: str, load_day: dt.date | None) -> DataFrame:
