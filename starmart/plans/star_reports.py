@@ -523,3 +523,60 @@ def revenue_by_ad_medium(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.groupBy("ads_media_type").agg(
         F.sum("sub_total").cast(MONEY).alias("revenue"),
         F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("line_rows"))
+
+
+# --- history audit ------------------------------------------------------------------------------
+DIM_CUSTOMER_CHANGES_SQL = f"""
+WITH h AS ({DIM_CUSTOMER_SQL}),
+w AS (SELECT *, lag(expiration_date) OVER k AS prev_end, lag(phone) OVER k AS p_phone,
+             lag(email) OVER k AS p_email, lag(city) OVER k AS p_city,
+             lag(country) OVER k AS p_country,
+             row_number() OVER k AS rn
+      FROM h WINDOW k AS (PARTITION BY customer_id ORDER BY effective_date, customer_sk)),
+c AS (SELECT *, rn > 1 AND prev_end = effective_date AS is_update,
+             rn > 1 AND prev_end < effective_date AS is_return FROM w)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS versions,
+       CAST(count(*) FILTER (WHERE is_update) AS BIGINT) AS updates,
+       CAST(count(*) FILTER (WHERE is_return) AS BIGINT) AS returns,
+       concat_ws(',',
+         CASE WHEN bool_or(is_update AND phone IS DISTINCT FROM p_phone) THEN 'phone' END,
+         CASE WHEN bool_or(is_update AND email IS DISTINCT FROM p_email) THEN 'email' END,
+         CASE WHEN bool_or(is_update AND city IS DISTINCT FROM p_city) THEN 'city' END,
+         CASE WHEN bool_or(is_update AND country IS DISTINCT FROM p_country) THEN 'country' END
+       ) AS changed_columns,
+       bool_or(current_flag = 1) AS is_current
+FROM c GROUP BY customer_id
+"""
+
+
+def version_changes(dim: DataFrame, key: str, sk: str, tracked) -> DataFrame:
+    """Per key: versions, in-place updates, returns after an absence, and changed columns.
+
+    A window per key runs over that key's versions only (one per change), so a
+    key with a long history is still a small group.
+    """
+    w = Window.partitionBy(key).orderBy("effective_date", sk)
+    prev_end = F.lag("expiration_date").over(w)
+    first = F.row_number().over(w) == 1
+    marked = dim.select(
+        key, "current_flag",
+        (~first & (prev_end == F.col("effective_date"))).alias("_upd"),
+        (~first & (prev_end < F.col("effective_date"))).alias("_ret"),
+        *[(~F.col(c).eqNullSafe(F.lag(c).over(w))).alias("_d_" + c) for c in tracked],
+    )
+    agg = marked.groupBy(key).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count(F.when(F.col("_upd"), 1)).alias("updates"),
+        F.count(F.when(F.col("_ret"), 1)).alias("returns"),
+        *[F.max(F.col("_upd") & F.col("_d_" + c)).alias("_c_" + c) for c in tracked],
+        F.max(F.col("current_flag") == 1).alias("is_current"),
+    )
+    changed = F.concat_ws(",", *[F.when(F.col("_c_" + c), F.lit(c)) for c in tracked])
+    return agg.select(key, "versions", "updates", "returns", changed.alias("changed_columns"),
+                      "is_current")
+
+
+def dim_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: how the type-2 history changed — versions, updates, returns, columns."""
+    hist = dimension_history(Sources(spark, source_dir), "customer")
+    return version_changes(hist, "customer_id", "customer_sk", CUSTOMER.tracked)

@@ -24,6 +24,7 @@ CASES = [
     ("revenue_by_staff_position", sr.revenue_by_staff_position,
      sr.REVENUE_BY_STAFF_POSITION_SQL),
     ("revenue_by_ad_medium", sr.revenue_by_ad_medium, sr.REVENUE_BY_AD_MEDIUM_SQL),
+    ("dim_customer_changes", sr.dim_customer_changes, sr.DIM_CUSTOMER_CHANGES_SQL),
 ]
 
 
