@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.history import scd2_history, type1_drop_states
-from starmart.operators.merge import scd1_merge
 from starmart.plans import pipeline
 from starmart.plans.dimensions import SOURCE_OF, SPECS, flattened_snapshot
 from starmart.plans.star import build_fact, build_fact_history
@@ -81,31 +80,12 @@ def dimension_history(src: Sources, dim: str, days: list[dt.date] | None = None)
     return scd2_history(flattened_snapshot(src, dim), spec, days)
 
 
-def promotion_states(src: Sources, days: list[dt.date], on_missing: str = "drop") -> DataFrame:
-    """The type-1 promotion table after each landing day (``load_date`` column).
-
-    Dropping absent keys is computed for all days at once
-    (:func:`starmart.operators.history.type1_drop_states`); keeping them is
-    replayed day by day.
-    """
-    if on_missing == "drop":
-        return type1_drop_states(flattened_snapshot(src, "promotion"), SPECS["promotion"], days)
-    spec = SPECS["promotion"]
-    spark = src.spark
-    state = spark.createDataFrame([], STAR_SCHEMAS[spec.name])
-    states = []
-    highest = 0
-    for day in days:
-        snap = flattened_snapshot(src, "promotion", day)
-        max_sk = highest if on_missing == "keep" else None
-        state = scd1_merge(state, snap, spec, on_missing=on_missing, max_sk=max_sk).checkpoint()
-        if on_missing == "keep":
-            highest = max(highest, int(state.agg(F.max(spec.sk)).collect()[0][0] or 0))
-        states.append(state.withColumn("load_date", F.lit(day)))
-    out = states[0]
-    for s in states[1:]:
-        out = out.unionByName(s)
-    return out
+def promotion_states(src: Sources, days: list[dt.date]) -> DataFrame:
+    """The type-1 promotion table after each landing day (``load_date`` column),
+    as the daily load keeps it (promotions absent from a day's snapshot are
+    dropped); computed for all days at once
+    (:func:`starmart.operators.history.type1_drop_states`)."""
+    return type1_drop_states(flattened_snapshot(src, "promotion"), SPECS["promotion"], days)
 
 
 class StarHistory:
