@@ -74,3 +74,16 @@ def test_customer_stream_across_restart_and_redelivery(spark, sf001, tmp_path):
         .parquet(feed)
     final = jobs.customer_scd2_stream(spark, feed, src, root, ckpt)
     assert_same_rows(final, sf001, DIM_CUSTOMER_SQL)
+
+
+def test_branch_revenue_state_survives_a_restart(spark, folder, tmp_path):
+    src = Sources(spark, folder)
+    lines = src.table("order_detail")
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first, second = lines.randomSplit([0.6, 0.4], seed=3)
+    first.repartition(2).write.parquet(feed)
+    jobs.branch_daily_revenue(spark, feed, src.table("sale_order"), out, ckpt)
+    # the second delivery repeats part of the first one, as a re-sent file would
+    second.unionByName(first.limit(50)).repartition(2).write.mode("append").parquet(feed)
+    final = jobs.branch_daily_revenue(spark, feed, src.table("sale_order"), out, ckpt)
+    assert_same_rows(final, folder, jobs.STREAM_BRANCH_DAILY_REVENUE_SQL)
