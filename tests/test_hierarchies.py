@@ -54,3 +54,19 @@ def test_management_chain_with_cycle_and_missing(spark, tmp_path):
     assert (out["E1"].top_manager_id, out["E1"].levels) == ("E1", 0)
     assert (out["C1"].top_manager_id, out["C1"].levels, out["C1"].has_cycle) == ("C2", 1, True)
     assert (out["D1"].top_manager_id, out["D1"].levels, out["D1"].has_cycle) == ("D1", 0, False)
+
+
+def test_management_chains_match_python_walk_on_odd_rows(spark):
+    from tests.conftest import duckdb_rows
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = duckdb_rows(folder, """SELECT DISTINCT employeeID, managerID FROM employee
+        WHERE snapshotDate = (SELECT max(snapshotDate) FROM employee)""")
+    manager = dict(rows)
+    got = {r.employeeID: r for r in h.management_chains(spark, folder).collect()}
+    assert len(got) == len(manager)
+    for emp in manager:
+        seen, stop = python_walk(manager, emp)
+        r = got[emp]
+        assert (r.top_manager_id, r.levels, r.has_cycle) == (seen[-1], len(seen) - 1,
+                                                              stop == "cycle")
