@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from starmart.plans import hierarchies as h
 from starmart.sources.tables import Sources
 
@@ -70,3 +72,13 @@ def test_management_chains_match_python_walk_on_odd_rows(spark):
         r = got[emp]
         assert (r.top_manager_id, r.levels, r.has_cycle) == (seen[-1], len(seen) - 1,
                                                               stop == "cycle")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_paths_and_catalogue_match_sql(spark, scale):
+    from tests.conftest import assert_same_rows
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(h.category_paths(spark, folder), folder, h.CATEGORY_PATHS_SQL)
+    assert_same_rows(h.current_product_catalogue(spark, folder), folder,
+                     h.CURRENT_PRODUCT_CATALOGUE_SQL)
