@@ -110,3 +110,59 @@ SELECT CAST(row_number() OVER (ORDER BY f.first_day, f.promotionID) AS BIGINT) A
        p.endDate AS end_date, p.adsMediaType AS ads_media_type, p.promotionType AS promotion_type
 FROM p JOIN f ON p.promotionID = f.promotionID AND p.snapshotDate = f.last_day
 """
+
+PROMOTION_FLAT_SQL = """
+SELECT promotionID AS promotion_id, promotionName AS promotion_name,
+       promotionDescription AS promotion_description, startDate AS start_date,
+       endDate AS end_date, adsMediaType AS ads_media_type, promotionType AS promotion_type,
+       snapshotDate
+FROM (SELECT DISTINCT * FROM promotion)
+"""
+
+
+def change_counts_sql(dimension: str, flat_sql: str, source: str, key: str,
+                      tracked: list[str]) -> str:
+    """SQL for per-day inserts, updates, deletes and unchanged keys of one dimension."""
+    lags = ", ".join(f"lag({c}) OVER k AS prev_{c}" for c in tracked)
+    differs = " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in tracked)
+    return f"""
+SELECT * FROM (
+WITH days AS (
+  SELECT d, row_number() OVER (ORDER BY d) - 1 AS i
+  FROM (SELECT DISTINCT snapshotDate AS d FROM {source} WHERE snapshotDate IS NOT NULL)
+),
+flat AS ({flat_sql}),
+r AS (SELECT flat.*, days.i FROM flat JOIN days ON flat.snapshotDate = days.d),
+w AS (SELECT *, lag(i) OVER k AS prev_i, lead(i) OVER k AS next_i, {lags} FROM r
+      WINDOW k AS (PARTITION BY {key} ORDER BY i)),
+lab AS (SELECT i,
+               CASE WHEN prev_i IS NULL OR prev_i <> i - 1 THEN 'insert'
+                    WHEN {differs} THEN 'update' ELSE 'same' END AS label,
+               (next_i IS NULL OR next_i <> i + 1) AND i < (SELECT max(i) FROM days) AS gone
+        FROM w)
+SELECT '{dimension}' AS dimension, days.d AS snapshot_date,
+       CAST(count(lab.i) FILTER (WHERE lab.label = 'insert') AS BIGINT) AS inserts,
+       CAST(count(lab.i) FILTER (WHERE lab.label = 'update') AS BIGINT) AS updates,
+       CAST((SELECT count(*) FROM lab g WHERE g.gone AND g.i + 1 = days.i) AS BIGINT) AS deletes,
+       CAST(count(lab.i) FILTER (WHERE lab.label = 'same') AS BIGINT) AS nochange
+FROM days LEFT JOIN lab ON lab.i = days.i
+GROUP BY days.d, days.i)
+"""
+
+
+DAILY_CHANGE_COUNTS_SQL = " UNION ALL ".join([
+    change_counts_sql("customer", CUSTOMER_FLAT_SQL, "shopper", "customer_id",
+                      ["phone", "email", "city", "country"]),
+    change_counts_sql("employee", EMPLOYEE_FLAT_SQL, "employee", "employee_id",
+                      ["position", "phone", "email", "branch_name"]),
+    change_counts_sql("branch", BRANCH_FLAT_SQL, "branch", "branch_id",
+                      ["phone", "email", "branch_name", "address", "postal_code", "district",
+                       "city", "country"]),
+    change_counts_sql("product", PRODUCT_FLAT_SQL, "product", "product_id",
+                      ["product_name", "original_price", "selling_price", "avail",
+                       "product_size", "product_line", "color_name", "category_name",
+                       "parent_category_name"]),
+    change_counts_sql("promotion", PROMOTION_FLAT_SQL, "promotion", "promotion_id",
+                      ["promotion_name", "promotion_description", "start_date", "end_date",
+                       "ads_media_type", "promotion_type"]),
+])

@@ -63,3 +63,11 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert three == eleven
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_change_counts_match_sql(spark, scale):
+    from starmart.plans.dimension_sql import DAILY_CHANGE_COUNTS_SQL
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(sr.daily_change_counts(spark, folder), folder, DAILY_CHANGE_COUNTS_SQL)
