@@ -174,7 +174,10 @@ def rebuild_sales_fact(spark: SparkSession, source_dir: str, root: str | None =
                       current["customer"], current["employee"], current["branch"],
                       current["product"], promo)
     path = work_dir(spark, "fct_sale_rebuild")
-    fact.write.mode("overwrite").partitionBy("date_key").parquet(path)
+    # Contiguous date ranges per task keep the file count near tasks + dates; the
+    # extra keys let a very busy date spread over several tasks.
+    fact.repartitionByRange("date_key", "product_sk", "customer_sk") \
+        .write.mode("overwrite").partitionBy("date_key").parquet(path)
     return spark.read.schema(STAR_SCHEMAS["fct_sale"]).parquet(path).select(
         STAR_SCHEMAS["fct_sale"].fieldNames())
 
