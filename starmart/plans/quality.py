@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import full_name, line_subtotal, row_hash, split_full_name
 from starmart.operators.merge import update_from, upsert_by_key
 from starmart.plans.quality_checks import snapshot_key_report
+from starmart.plans.pipeline import run_concurrently
 from starmart.plans.sales import order_line_totals
 from starmart.session import work_dir
 from starmart.sources.schemas import SNAPSHOT_TABLES
@@ -140,8 +141,8 @@ def quarantine_order_lines(spark: SparkSession, source_dir: str, root: str | Non
     """Write clean and quarantined order lines; return the quarantine with reasons."""
     clean, quarantined = split_order_lines(Sources(spark, source_dir))
     root = root or work_dir(spark, "quarantine")
-    replace_table(clean, f"{root}/order_detail_clean")
-    replace_table(quarantined, f"{root}/order_detail_quarantine")
+    outputs = {"order_detail_clean": clean, "order_detail_quarantine": quarantined}
+    run_concurrently(lambda name: replace_table(outputs[name], f"{root}/{name}"), outputs)
     return spark.read.parquet(f"{root}/order_detail_quarantine")
 
 
