@@ -31,6 +31,12 @@ def range_partitioned(df: DataFrame, keys: list[Column], partitions: int | None)
     return df.repartitionByRange(max(1, partitions), *keys)
 
 
+def by_partition(values: dict[int, object], part: Column, dtype) -> Column:
+    """The value of each row's partition, looked up by position in an array."""
+    listed = [F.lit(values.get(p)).cast(dtype) for p in range(max(values) + 1)]
+    return F.get(F.array(*listed), part.cast("int"))
+
+
 def max_surrogate_key(dim: DataFrame, sk: str) -> int:
     """Highest surrogate key of a dimension, 0 when it is empty."""
     row = dim.agg(F.max(sk).alias("m")).collect()[0]
@@ -81,10 +87,7 @@ def number_rows(
     if not starts:
         return ranged.withColumn(sk, F.lit(None).cast("long")).drop(_MID), running
     part = F.shiftright(F.col(_MID), 33)
-    start = F.element_at(
-        F.create_map(*[x for p, s in sorted(starts.items()) for x in (F.lit(p), F.lit(s))]),
-        part,
-    )
+    start = by_partition(starts, part, "long")
     local = F.col(_MID) - F.shiftleft(part, 33)
     return ranged.withColumn(sk, (start + local + 1).cast("long")).drop(_MID), running
 

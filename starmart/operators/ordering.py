@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.keys import range_partitioned
+from starmart.operators.keys import by_partition, range_partitioned
 from starmart.session import checkpoint_dir
 
 _MID, _PART = "_go_mid", "_go_part"
@@ -63,18 +63,13 @@ def global_running_sum(
         return ranged.withColumn(position, F.lit(None).cast("long")) \
             .withColumn(running, F.lit(None).cast(sum_type)).drop(_MID, _PART)
 
-    def lookup(table, dtype):
-        pairs = [x for p, v in sorted(table.items())
-                 for x in (F.lit(p), F.lit(v).cast(dtype))]
-        return F.element_at(F.create_map(*pairs), F.col(_PART))
-
     w = Window.partitionBy(_PART).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)
     local_sum = F.sum(value).over(w)
     return (
         ranged
-        .withColumn(position, (lookup(count_before, T.LongType()) + F.col(_MID)
+        .withColumn(position, (by_partition(count_before, F.col(_PART), "long") + F.col(_MID)
                                - F.shiftleft(F.col(_PART), 33) + 1).cast("long"))
-        .withColumn(running, (lookup(sum_before, sum_type) + local_sum).cast(sum_type))
+        .withColumn(running, (by_partition(sum_before, F.col(_PART), sum_type) + local_sum).cast(sum_type))
         .drop(_MID, _PART)
     )
 
@@ -112,8 +107,7 @@ def global_running_max_before(
     dtype = df.schema[value].dataType
     if not maxima:
         return ranged.withColumn(out, F.lit(None).cast(dtype)).drop(_MID, _PART)
-    pairs = [x for p, v in sorted(before.items()) for x in (F.lit(p), F.lit(v).cast(dtype))]
-    offset = F.element_at(F.create_map(*pairs), F.col(_PART))
+    offset = by_partition(before, F.col(_PART), dtype)
     w = Window.partitionBy(_PART).orderBy(_MID).rowsBetween(Window.unboundedPreceding, -1)
     local = F.max(value).over(w)
     best = F.when(offset.isNull(), local).when(local.isNull(), offset).otherwise(
