@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 ROOT, MISSING, CYCLE = "root", "missing", "cycle"
 
 
-def walk_to_top(nodes: DataFrame, node_id: str, parent_id: str, label: str | None = None,
-                max_rounds: int | None = None) -> DataFrame:
+def walk_to_top(nodes: DataFrame, node_id: str, parent_id: str, label: str | None = None) -> DataFrame:
     """One row per node: where its walk up the parent pointers ends.
 
     Columns: ``start``, ``top`` (last node reached), ``steps`` (parent steps
@@ -34,7 +33,6 @@ def walk_to_top(nodes: DataFrame, node_id: str, parent_id: str, label: str | Non
         F.lit(None).cast("string").alias("stop"),
     )
     done = None
-    rounds = 0
     while True:
         state = state.checkpoint(eager=True)
         j = state.join(table, state["next"] == table["_id"], "left")
@@ -55,7 +53,6 @@ def walk_to_top(nodes: DataFrame, node_id: str, parent_id: str, label: str | Non
             "stop",
         )
         done = done.checkpoint(eager=True)
-        rounds += 1
-        if state.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if state.isEmpty():
             break
     return done.drop("next")

@@ -230,7 +230,7 @@ def create_warehouse_tables(spark: SparkSession, source_dir: str,
 
     wh = _warehouse(spark, "warehouse", root)
     replace_table(dim_date(spark, source_dir), wh.star_path("dim_date"))
-    made = create(wh)
+    made = create(wh, drop=root is None)  # a warehouse of its own gets tables of its own
     return catalog_listing(spark, sorted({db for db, _ in made}))
 
 
@@ -242,5 +242,5 @@ def catalog_listing(spark: SparkSession, source_dir: str, root: str | None = Non
     src = Sources(spark, source_dir)
     wh = _warehouse(spark, "warehouse", root)
     pipeline.backfill(src, wh, src.landing_days("shopper")[:1])
-    made = create(wh)
+    made = create(wh, drop=root is None)  # a warehouse of its own gets tables of its own
     return listing(spark, sorted({db for db, _ in made}))

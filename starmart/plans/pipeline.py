@@ -11,7 +11,6 @@ nothing.
 from __future__ import annotations
 
 import datetime as dt
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -21,12 +20,9 @@ from pyspark.sql import types as T
 from starmart.operators.keys import max_surrogate_key
 from starmart.operators.merge import scd1_merge, scd2_merge_step
 from starmart.plans.dimensions import SOURCE_OF, SPECS, flattened_snapshot
-from starmart.plans.quality_checks import (
-    SnapshotError,
-    require_valid_snapshot,
-    require_valid_snapshots,
-)
+from starmart.plans.quality_checks import require_valid_snapshot, require_valid_snapshots
 from starmart.plans.star import build_fact
+from starmart.sources.catalog import register_day
 from starmart.sources.schemas import LOOKUP_TABLES, SNAPSHOT_TABLES, STAR_SCHEMAS
 from starmart.sources.tables import Sources, parse_day
 from starmart.sources.warehouse import Warehouse, replace_table
@@ -116,15 +112,12 @@ def ingest_daily_line_slice(src: Sources, wh: Warehouse) -> DataFrame:
 # --- dimensions --------------------------------------------------------------
 def merge_dimension_day(dim: str, snapshot_src: Sources, wh: Warehouse, day: dt.date,
                         previous: dt.date | None, on_missing: str = "drop",
-                        validate: bool = True, max_sk: int | None = None,
-                        before_write=None) -> int | None:
+                        validate: bool = True, max_sk: int | None = None) -> int | None:
     """Merge one day's snapshot of ``dim`` into the state left after ``previous``.
 
     ``max_sk`` is the highest surrogate key of that state when the caller
-    knows it; otherwise it is read from the stored table.  ``before_write``,
-    when given, is called after the merge is computed and before anything is
-    written to the warehouse; it raises to stop the write.  Returns the
-    highest type-2 surrogate key after the merge.
+    knows it; otherwise it is read from the stored table.  Returns the highest
+    type-2 surrogate key after the merge.
     """
     spec = SPECS[dim]
     src_table = SOURCE_OF[dim]
@@ -137,8 +130,6 @@ def merge_dimension_day(dim: str, snapshot_src: Sources, wh: Warehouse, day: dt.
         if max_sk is None:
             max_sk = max_surrogate_key(wh.dimension(spec.name, previous), spec.sk)
         open_after, closed_now, highest = scd2_merge_step(open_before, snap, spec, day, max_sk)
-        if before_write is not None:
-            before_write()
         wh.write_dim_day(spec.name, day, open_after, closed_now)
         return highest
     stored = wh.dim_type1(spec.name, previous)
@@ -147,8 +138,6 @@ def merge_dimension_day(dim: str, snapshot_src: Sources, wh: Warehouse, day: dt.
     else:
         highest_given = max_surrogate_key(stored, spec.sk)
     merged = scd1_merge(stored, snap, spec, on_missing=on_missing, max_sk=highest_given)
-    if before_write is not None:
-        before_write()
     wh.write_type1_day(spec.name, day, merged)
     return None
 
@@ -214,9 +203,8 @@ def open_versions(wh: Warehouse, dim: str, day: dt.date | None) -> DataFrame:
 def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
     """Load one landing day; returns that day's fact rows as written.
 
-    Refuses a day before the newest loaded day.  Steps: land the master
-    snapshots and the day's order and line slices, validate every snapshot,
-    merge the five dimensions, then replace the fact partition of the day.
+    Refuses a day before the newest loaded day.  Steps: validate every snapshot,
+    land the master snapshots and the day's order and line slices, merge the five dimensions, then replace the fact partition of the day.
     """
     day = parse_day(day)
     loaded = wh.loaded_days()
@@ -225,6 +213,11 @@ def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
             f"{day} is before the newest loaded day {loaded[-1]}; reload from a fresh warehouse")
     earlier = [d for d in loaded if d < day]
     previous = earlier[-1] if earlier else None
+    # Nothing is written before every snapshot of the day has passed.
+    require_valid_snapshots(
+        {table: (src.table(table).where(F.col("snapshotDate") == F.lit(day)), SNAPSHOT_TABLES[table])
+         for table in map(SOURCE_OF.get, SPECS)})
+
     def land(part: str) -> None:
         if part == "masters":
             ingest_master_snapshots(src, wh, day, count=False)
@@ -236,37 +229,15 @@ def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
     raw = wh.raw()
     known = wh.highest_keys_after(previous) if previous else {}
     highest: dict[str, int] = {}
-    checked = threading.Event()
-    problems: list[BaseException] = []
-
-    def validate() -> None:
-        try:
-            require_valid_snapshots(
-                {SOURCE_OF[dim]: (raw.table(SOURCE_OF[dim]), SNAPSHOT_TABLES[SOURCE_OF[dim]])
-                 for dim in SPECS})
-        except BaseException as exc:
-            problems.append(exc)
-            raise
-        finally:
-            checked.set()
-
-    def only_if_valid() -> None:
-        checked.wait()
-        if problems:
-            raise SnapshotError("snapshot validation failed; nothing written")
 
     def merge(dim: str) -> None:
         spec = SPECS[dim]
         start = 0 if previous is None else known.get(spec.name)
-        top = merge_dimension_day(dim, raw, wh, day, previous, validate=False, max_sk=start,
-                                  before_write=only_if_valid)
+        top = merge_dimension_day(dim, raw, wh, day, previous, validate=False, max_sk=start)
         if top is not None:
             highest[spec.name] = top
 
-    # Validation runs beside the merges' computation; no merge writes to the
-    # warehouse until every snapshot has passed.
-    tasks = {"validate": validate, **{dim: (lambda d=dim: merge(d)) for dim in SPECS}}
-    run_concurrently(lambda name: tasks[name](), list(tasks), workers=len(tasks))
+    run_concurrently(merge, SPECS)
     fact = build_fact(
         raw.table("sale_order"), raw.table("order_detail"),
         *[open_versions(wh, dim, day) for dim in ("customer", "employee", "branch",
@@ -274,6 +245,7 @@ def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
     )
     wh.write_fact_day(day, fact)
     wh.mark_loaded(day, highest)
+    register_day(wh, day)
     key = day.year * 10000 + day.month * 100 + day.day
     return wh.fact().where(F.col("date_key") == key)
 

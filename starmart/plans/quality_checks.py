@@ -56,7 +56,7 @@ def require_valid_snapshots(tables: dict[str, tuple[DataFrame, str]]) -> None:
         .groupBy("table_name", "day").agg(
             F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
             F.count(F.when(F.col("key").isNotNull(), 1)).alias("conflicting_keys")) \
-        .limit(5).collect()
+        .collect()  # one row per rejected snapshot
     if bad:
         details = ", ".join(
             f"{r['table_name']} {r['day']}: NULL keys present={r['null_keys'] > 0}, "

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import number_rows
 from starmart.operators.ordering import global_running_sum
+from starmart.session import checkpoint_dir
 from starmart.sources.tables import Sources
 
 MONEY = "decimal(30,2)"
@@ -348,16 +350,24 @@ FROM g
 
 
 def seller_ranking_per_branch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staff ranked within each shop by the revenue of the orders they sold."""
+    """Staff ranked within each shop by the revenue of the orders they sold.
+
+    A shop's distinct revenues are numbered in one order over all shops, so
+    even a shop with nearly all staff is spread over many tasks.
+    """
+    checkpoint_dir(spark)
     o = orders_with_totals(Sources(spark, source_dir)).where(
         F.col("branchID").isNotNull() & F.col("employeeID").isNotNull())
     g = o.groupBy("branchID", "employeeID").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
-    w = Window.partitionBy("branchID").orderBy(F.col("revenue").desc())
-    total = F.sum("revenue").over(Window.partitionBy("branchID"))
-    return g.select(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue")).checkpoint()
+    places, _ = number_rows(g.select("branchID", "revenue").distinct(),
+                            [F.col("branchID"), F.col("revenue").desc()], "_place")
+    shops = g.groupBy("branchID").agg(F.sum("revenue").alias("_total")).join(
+        places.groupBy("branchID").agg(F.min("_place").alias("_first")), "branchID")
+    total = F.col("_total")
+    return g.join(places, ["branchID", "revenue"]).join(shops, "branchID").select(
         F.col("branchID").alias("branch_id"), F.col("employeeID").alias("employee_id"),
-        "orders", "revenue", F.dense_rank().over(w).cast("int").alias("seller_rank"),
+        "orders", "revenue", (F.col("_place") - F.col("_first") + 1).cast("int").alias("seller_rank"),
         F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")).alias("share"),
     )
 

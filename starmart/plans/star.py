@@ -153,13 +153,16 @@ def star_query(
     ``dimensions`` maps a fact key column (``customer_sk`` …) to the
     dimension frame and its key; every version is joined, whatever its
     ``current_flag``, so old sales keep the attributes they were sold with.
-    Only the attributes named in ``by`` (and used in ``where``) are carried.
+    ``by`` and ``where`` may name any attribute.  One that several dimensions
+    have is written with its dimension, which is the fact key without ``_sk``:
+    ``customer.city`` becomes the result column ``customer_city``.
     """
     rows = fact
     for fact_key, (dim, dim_key) in dimensions.items():
-        wanted = [c for c in dim.columns if c in by and c != dim_key]
-        d = dim.select(F.col(dim_key).alias("_k_" + fact_key), *wanted)
-        rows = rows.join(d, rows[fact_key] == d["_k_" + fact_key], "left").drop("_k_" + fact_key)
+        key = "_k_" + fact_key
+        d = dim.withColumnRenamed(dim_key, key).alias(fact_key.removesuffix("_sk"))
+        rows = rows.join(d, F.col(fact_key) == F.col(key), "left")
     if where is not None:
         rows = rows.where(where)
-    return rows.groupBy(*by).agg(*[m.alias(n) for n, m in measures.items()])
+    return rows.groupBy(*[F.col(c).alias(c.replace(".", "_")) for c in by]).agg(
+        *[m.alias(n) for n, m in measures.items()])

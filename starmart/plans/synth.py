@@ -36,9 +36,9 @@ STAFF_POSITIONS = [("Sales Associate", 50), ("Cashier", 10), ("Stock Clerk", 10)
 # Advertising media of promotions, drawn uniformly.
 AD_MEDIA = ["Email", "Social Media", "Television", "Radio", "Print", "Billboard",
             "In-Store Display"]
-# Promotion types, drawn uniformly.
-PROMOTION_TYPES = ["Percentage Discount", "Buy One Get One", "Bundle Deal", "Free Delivery",
-                   "Seasonal Offer", "Clearance", "Loyalty Reward", "Flash Sale", "Gift With Purchase"]
+# The shop database's promotion types, drawn uniformly.
+PROMOTION_TYPES = ["Bundle Deal", "Buy One Get One", "Clearance", "Flash Sale", "Free Delivery",
+                   "Gift With Purchase", "Loyalty Points", "Percentage Off", "Seasonal Offer"]
 # Line discounts and their relative weights.
 DISCOUNTS = [("0.00", 50), ("0.05", 10), ("0.10", 10), ("0.15", 10), ("0.20", 10),
              ("0.30", 5), ("0.40", 5)]
@@ -260,6 +260,6 @@ def gen_order_lines(spark: SparkSession, source_dir: str, seed: int = 42,
         F.sum("subTotal").cast("decimal(25,2)").alias("_total"))
     updated = orders.join(totals, orders["orderID"] == totals["_o"], "left").select(
         *[c for c in orders.columns if c != "totalAmount"],
-        F.coalesce("_total", "totalAmount").cast("decimal(25,2)").alias("totalAmount"))
+        F.col("_total").cast("decimal(25,2)").alias("totalAmount"))
     replace_table(updated, f"{root}/sale_order")
     return written

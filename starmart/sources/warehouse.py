@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,11 +104,11 @@ class Warehouse:
             .write.mode("append").parquet(self.log_path)
 
     def highest_keys_after(self, day: dt.date | None) -> dict[str, int]:
-        """Highest surrogate keys recorded when ``day`` was loaded (empty if unknown)."""
+        """Highest surrogate keys recorded when ``day`` was last loaded (empty if unknown)."""
         if day is None:
             return {}
         rows = self.read_or_empty(self.log_path, LOG_SCHEMA).where(
-            F.col("load_day") == F.lit(day)).select("highest_keys").limit(1).collect()
+            F.col("load_day") == F.lit(day)).orderBy(F.col("loaded_at").desc()).select("highest_keys").limit(1).collect()
         return dict(rows[0][0] or {}) if rows else {}
 
     def last_loaded_before(self, day: dt.date) -> dt.date | None:
@@ -138,16 +137,14 @@ class Warehouse:
 
     def write_dim_day(self, name: str, day: dt.date, open_rows: DataFrame,
                       closed_now: DataFrame) -> None:
-        """Write the versions closed on ``day`` and the open set after it, side by side."""
+        """Write the versions closed on ``day``, then the open set after it.
+
+        A day with an open set counts as done, so the closed versions go first.
+        """
         cols = STAR_SCHEMAS[name].fieldNames()
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            closed = pool.submit(replace_partition, closed_now.select(cols),
-                                 self.star_path(name, "closed"), "expiration_date", day)
-            opened = pool.submit(
-                replace_partition, open_rows.select(cols).withColumn("load_date", F.lit(day)),
-                self.star_path(name, "open"), "load_date", day)
-            closed.result()
-            opened.result()
+        replace_partition(closed_now.select(cols), self.star_path(name, "closed"), "expiration_date", day)
+        replace_partition(open_rows.select(cols).withColumn("load_date", F.lit(day)),
+                          self.star_path(name, "open"), "load_date", day)
 
     # --- type-1 dimension -----------------------------------------------------
     def dim_type1(self, name: str, load_day: dt.date | None) -> DataFrame:

@@ -22,10 +22,12 @@ from starmart.sources.tables import Sources
 from starmart.sources.warehouse import Warehouse, replace_table
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over a Parquet folder, or over one Parquet file."""
-    reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
-              .option("maxFilesPerTrigger", files_per_trigger))
+def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A file stream over a Parquet folder, or over one Parquet file.
+
+    A batch takes all files that are there, so the whole cluster reads them.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if os.path.isfile(path):
         # A file stream watches folders or glob patterns; a one-file pattern
         # watches exactly that file.
@@ -98,30 +100,38 @@ def customer_scd2_stream(spark: SparkSession, shopper_path: str, lookups: Source
                          checkpoint: str) -> DataFrame:
     """Merge each landing day arriving on the shopper stream into the customer dimension.
 
-    Days are merged in ascending order, each once; a day at or before the
-    last merged one is skipped, so a re-delivered day changes nothing.  The
-    dimension is written after each day, and the merged days are recorded in
-    the warehouse's load log, which a restart reads.
+    Arriving rows are staged first.  Days are merged in ascending order from
+    all their staged rows, so it doesn't matter how a day is cut into files or
+    batches: when more rows of the newest merged day arrive, that day is merged
+    again from the state before it.  Rows of earlier days are re-deliveries and
+    change nothing.  The dimension is written after each day, and the merged
+    days are recorded in the warehouse's load log, which a restart reads.
     """
     wh = Warehouse(spark, root)
+    staged = os.path.join(root, "staged")
     for t in ("city", "country"):
         replace_table(lookups.table(t), wh.raw().path(t))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         loaded = wh.loaded_days()
         newest = loaded[-1] if loaded else None
-        fresh = batch.where(F.col("snapshotDate").isNotNull())
+        replace_table(batch.where(F.col("snapshotDate").isNotNull()),
+                      os.path.join(staged, f"batch={batch_id}"))
+        fresh = spark.read.schema(SOURCE_SCHEMAS["shopper"]).parquet(
+            os.path.join(staged, f"batch={batch_id}"))
         if newest is not None:
-            fresh = fresh.where(F.col("snapshotDate") > F.lit(newest))
+            fresh = fresh.where(F.col("snapshotDate") >= F.lit(newest))
         days = [r[0] for r in fresh.select("snapshotDate").distinct()
                 .orderBy("snapshotDate").collect()]
         if not days:
             return
-        require_valid_snapshots({"shopper": (fresh, "customerID")})
-        previous = newest
+        rows = spark.read.schema(SOURCE_SCHEMAS["shopper"]).parquet(staged) \
+            .where(F.col("snapshotDate").between(days[0], days[-1]))
+        require_valid_snapshots({"shopper": (rows, "customerID")})
+        previous = wh.last_loaded_before(days[0])
         highest = wh.highest_keys_after(previous).get("dim_customer") if previous else 0
         for day in days:
-            replace_table(fresh.where(F.col("snapshotDate") == F.lit(day)),
+            replace_table(rows.where(F.col("snapshotDate") == F.lit(day)),
                           wh.raw().path("shopper"))
             highest = pipeline.merge_dimension_day("customer", wh.raw(), wh, day, previous,
                                                    validate=False, max_sk=highest)
@@ -152,7 +162,9 @@ def late_order_counts(spark: SparkSession, orders_path: str, root: str, checkpoi
     An order is late when its date is more than ``delay_days`` before the
     greatest order date of all orders with a smaller orderID.  That maximum
     is carried from batch to batch in a one-row state table, and within a
-    batch computed as a distributed running maximum in orderID order.  Every
+    batch computed as a distributed running maximum in orderID order.  Orders
+    arrive in ascending orderID; a batch with a smaller orderID than an earlier
+    batch raises an error, because its orders can't be judged any more.  Every
     write of a batch replaces that batch's own partition, so a micro-batch
     that runs again after a failure leaves the same tables.
     """
@@ -160,20 +172,23 @@ def late_order_counts(spark: SparkSession, orders_path: str, root: str, checkpoi
     counts_path = os.path.join(root, "batch_counts")
     late_path = os.path.join(root, "late_orders")
 
-    def carried_max(batch_id: int):
+    def carried(batch_id: int):
         try:
-            st = spark.read.schema("max_date date, batch_id long").parquet(state_path) \
+            st = spark.read.schema("max_date date, max_id string, batch_id long").parquet(state_path) \
                 .where(F.col("batch_id") < batch_id)
         except Exception as exc:  # no batch has finished yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return None, None
             raise
-        row = st.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return row[0]["max_date"] if row else None
+        row = st.agg(F.max("max_date"), F.max("max_id")).first()
+        return row[0], row[1]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("orderDate").isNotNull()).select("orderID", "orderDate")
-        before = carried_max(batch_id)
+        before, last_id = carried(batch_id)
+        first_id, newest_id = rows.agg(F.min("orderID"), F.max("orderID")).first()
+        if last_id is not None and first_id is not None and first_id <= last_id:
+            raise ValueError(f"order {first_id} arrived after order {last_id}")
         marked = global_running_max_before(rows, ["orderID"], "orderDate", "_wm_max", before)
         marked = marked.withColumn(
             "late", F.col("_wm_max").isNotNull()
@@ -188,7 +203,7 @@ def late_order_counts(spark: SparkSession, orders_path: str, root: str, checkpoi
         newest = marked.agg(F.max("orderDate")).collect()[0][0]
         if before is not None and (newest is None or newest < before):
             newest = before
-        spark.createDataFrame([(newest,)], "max_date date").write.mode("overwrite") \
+        spark.createDataFrame([(newest, newest_id or last_id)], "max_date date, max_id string").write.mode("overwrite") \
             .parquet(os.path.join(state_path, f"batch_id={batch_id}"))
         marked.unpersist()
 

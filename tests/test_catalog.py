@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from starmart.plans import loads, pipeline
-from starmart.sources.catalog import catalog_listing, create_warehouse_tables
+from starmart.sources.catalog import catalog_listing, create_warehouse_tables, drop_warehouse_tables
 from starmart.sources.tables import Sources
 from starmart.sources.warehouse import Warehouse
 
@@ -24,6 +26,23 @@ def test_registered_tables_read_the_warehouse(spark, sf001, tmp_path):
     assert set(made) <= listed
 
 
+def test_dimensions_by_name_follow_the_daily_load(spark, sf001, tmp_path):
+    src = Sources(spark, sf001)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    days = src.landing_days("shopper")
+    create_warehouse_tables(wh, drop=True)
+    for day in days[:2]:
+        pipeline.daily_load(src, wh, day)
+    create_warehouse_tables(wh)  # leaves what is there
+    by_name = spark.sql("SELECT c.country, sum(f.sub_total) AS revenue, count(*) AS n FROM shop_star.fct_sale f "
+                        "LEFT JOIN shop_star.dim_customer c ON c.customer_sk = f.customer_sk "
+                        "LEFT JOIN shop_star.dim_promotion p ON p.promotion_sk = f.promotion_sk GROUP BY 1").collect()
+    fact = wh.fact().join(wh.dimension("dim_customer", days[1]), "customer_sk", "left")
+    want = fact.groupBy("country").agg(F.sum("sub_total").alias("revenue"), F.count(F.lit(1)).alias("n")).collect()
+    assert sorted(map(repr, by_name)) == sorted(map(repr, want))
+    drop_warehouse_tables(spark)
+
+
 def test_rebuilt_fact_is_partitioned_by_date_key(spark, sf001):
     fact = loads.rebuild_sales_fact(spark, sf001)
     files = fact.inputFiles()

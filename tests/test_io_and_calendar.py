@@ -64,3 +64,12 @@ def test_star_query_joins_any_version(spark):
     out = star_query(fact, {"customer_sk": (dim, "customer_sk")}, ["country"],
                      {"units": F.sum("qty")}).collect()
     assert sorted((r.country or "", r.units) for r in out) == [("", 7), ("X", 15)]
+
+
+def test_star_query_filters_on_an_attribute_it_does_not_group_by(spark):
+    fact = spark.createDataFrame([(1, 1, 10), (2, 1, 5)], "customer_sk long, branch_sk long, qty int")
+    people = spark.createDataFrame([(1, "X", "Rome"), (2, "X", "Oslo")], "customer_sk long, country string, city string")
+    shops = spark.createDataFrame([(1, "Bonn")], "branch_sk long, city string")
+    out = star_query(fact, {"customer_sk": (people, "customer_sk"), "branch_sk": (shops, "branch_sk")},
+                     ["country", "branch.city"], {"units": F.sum("qty")}, where=F.col("customer.city") == "Oslo")
+    assert [r.asDict() for r in out.collect()] == [{"country": "X", "branch_city": "Bonn", "units": 5}]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import loads, pipeline
+from starmart.sources import warehouse
 from starmart.sources.tables import Sources
 from starmart.sources.warehouse import Warehouse
 from tests.conftest import norm_rows
@@ -169,3 +170,30 @@ def test_a_landing_day_without_orders(spark, sf001, tmp_path):
     key = days[3].year * 10000 + days[3].month * 100 + days[3].day
     assert fact.where(F.col("date_key") == key).count() == 0
     assert norm_rows(fact.collect()) == norm_rows(loads.StarHistory(quiet).fact().collect())
+
+
+def test_a_failed_write_of_closed_versions_is_made_up_for(spark, sf001, tmp_path, monkeypatch):
+    src = Sources(spark, sf001)
+    days = src.landing_days("shopper")[:3]
+    wh, whole = Warehouse(spark, str(tmp_path / "a")), Warehouse(spark, str(tmp_path / "b"))
+    want = pipeline.replay_dimension(src, whole, "customer", days=days)
+    write = warehouse.replace_partition
+
+    def fail_once(df, path, column, value):
+        if column == "expiration_date" and value == days[1]:
+            raise OSError("the disk is full")
+        write(df, path, column, value)
+
+    monkeypatch.setattr(warehouse, "replace_partition", fail_once)
+    with pytest.raises(OSError):
+        pipeline.replay_dimension(src, wh, "customer", days=days)
+    monkeypatch.setattr(warehouse, "replace_partition", write)
+    got = pipeline.replay_dimension(src, wh, "customer", days=days)
+    assert norm_rows(got.collect()) == norm_rows(want.collect())
+
+
+def test_highest_keys_are_those_of_the_last_load_of_a_day(spark, tmp_path):
+    wh, day = Warehouse(spark, str(tmp_path / "w")), dt.date(2024, 5, 6)
+    for n in (188, 190, 196):
+        wh.mark_loaded(day, {"dim_customer": n})
+    assert wh.highest_keys_after(day) == {"dim_customer": 196}

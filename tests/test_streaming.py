@@ -3,11 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.plans import pipeline
 from starmart.plans.dimension_sql import DIM_CUSTOMER_SQL
 from starmart.sources.tables import Sources
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming import jobs
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duckdb_rows, norm_rows
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +90,27 @@ def test_branch_revenue_state_survives_a_restart(spark, folder, tmp_path):
     second.unionByName(first.limit(50)).repartition(2).write.mode("append").parquet(feed)
     final = jobs.branch_daily_revenue(spark, feed, src.table("sale_order"), out, ckpt)
     assert_same_rows(final, folder, jobs.STREAM_BRANCH_DAILY_REVENUE_SQL)
+
+
+def test_streams_do_not_depend_on_the_files(spark, sf001, tmp_path):
+    """Days and orders spread over several files, out of order, with a restart within a day."""
+    src = Sources(spark, sf001)
+    days = src.landing_days("shopper")[:3]
+    feed, parts = str(tmp_path / "feed"), {}
+    for day in days:
+        rows = src.table("shopper").where(F.col("snapshotDate") == F.lit(day))
+        parts[day] = [rows.where(F.crc32("customerID") % 2 == k) for k in (1, 0)]
+    wh, ckpt = str(tmp_path / "wh"), str(tmp_path / "c")
+    for p in (parts[days[1]][0], parts[days[0]][1], parts[days[0]][0]):
+        p.coalesce(1).write.mode("append").parquet(feed)
+    jobs.customer_scd2_stream(spark, feed, src, wh, ckpt)
+    for p in (parts[days[2]][1], parts[days[1]][1], parts[days[2]][0]):
+        p.coalesce(1).write.mode("append").parquet(feed)
+    got = jobs.customer_scd2_stream(spark, feed, src, wh, ckpt)
+    want = pipeline.replay_dimension(src, Warehouse(spark, str(tmp_path / "batch")), "customer", days=days)
+    assert norm_rows(got.collect()) == norm_rows(want.select(got.columns).collect())
+
+    orders = str(tmp_path / "orders")
+    src.table("sale_order").repartition(5).write.parquet(orders)
+    assert norm_rows(jobs.late_order_counts(spark, orders, str(tmp_path / "late"), str(tmp_path / "lc")).collect()) == \
+        norm_rows(duckdb_rows(sf001, jobs.STREAM_LATE_ORDER_COUNTS_SQL))
