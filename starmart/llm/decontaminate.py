@@ -116,8 +116,9 @@ def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
         found += [F.coalesce(short_runs(words, size), F.slice(nothing, 1, 0)) for size in short]
         return F.struct(F.size(words).alias("n_words"), F.concat(*found).alias("prints"))
 
+    # No array is empty; the outer form keeps the optimiser from computing each one twice to test that.
     marked = docs.select("doc_id", let(word_hashes(F.coalesce("text", F.lit(""))), all_prints).alias("d")) \
-        .select("doc_id", "d.n_words", F.explode("d.prints").alias("p")) \
+        .select("doc_id", "d.n_words", F.explode_outer("d.prints").alias("p")) \
         .select("doc_id", "n_words", "p.*").join(prints, "hash", "left")
 
     def same(offset: int) -> Column:

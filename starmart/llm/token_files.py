@@ -39,8 +39,10 @@ READ_BYTES = 4_000_000
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
     """A zstandard dictionary for serialised ids; empty if there is too little text to train one."""
-    sample = docs.select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), F.xxhash64("doc_id").alias("h"), "doc_id") \
-        .where("length(text) > 0").orderBy("h", "doc_id").limit(SAMPLE_DOCUMENTS).toPandas()["text"]
+    # The draw moves ids only; then the few drawn texts are read.
+    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()
+    sample = docs.where(F.col("doc_id").isin([r.doc_id for r in drawn]) & (F.length("text") > 0)) \
+        .select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).toPandas()["text"]
     ids, totals = TextEncoder(tokenizer_json).encode(pa.array(sample, pa.string()))
     parts = [p.astype("<u4").tobytes() for p in np.split(ids, np.cumsum(totals)[:-1])]
     if len(parts) < 100:

@@ -25,8 +25,10 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 #: Known parts are forgotten beyond this many, so a worker's memory stays bounded.
 KNOWN_PARTS = 1_000_000
+#: Parts that go through the tokenizer at a time; what it returns takes much more memory than the ids.
+ENCODED_PARTS = 10_000
 #: Bytes of text that are encoded at a time.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -71,7 +73,8 @@ class TextEncoder:
         """The number of each part; unknown ones are encoded and added."""
         new = list(dict.fromkeys(p for p in parts if p not in self.known))
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = [e.ids for i in range(0, len(new), ENCODED_PARTS) for e in
+                     self.tokenizer.encode_batch_fast(new[i:i + ENCODED_PARTS], add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
