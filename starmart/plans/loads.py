@@ -144,6 +144,16 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, root: str | None =
     return pipeline.backfill(src, wh)
 
 
+def backfill_range(src: Sources, start, end, root: str | None = None) -> DataFrame:
+    """Load the landing days from ``start`` to ``end``, both included; return the whole fact.
+
+    ``src`` may be a folder of extracts or the shop's database.
+    """
+    start, end = parse_day(start), parse_day(end)
+    days = [d for d in src.landing_days("shopper") if start <= d <= end]
+    return pipeline.backfill(src, _warehouse(src.spark, "warehouse", root), days)
+
+
 def daily_load(spark: SparkSession, source_dir: str, day=None,
                root: str | None = None) -> DataFrame:
     """Load one day on a warehouse that holds all earlier landing days.
@@ -212,7 +222,7 @@ def ingest_daily_line_slice(spark: SparkSession, source_dir: str, day=None,
 __all__ = [
     "build_dim_customer", "build_dim_employee", "build_dim_branch", "build_dim_product",
     "build_dim_promotion", "build_dim_promotion_keep", "dimension_history", "promotion_states",
-    "StarHistory", "warehouse_backfill", "daily_load", "rebuild_sales_fact",
+    "StarHistory", "warehouse_backfill", "backfill_range", "daily_load", "rebuild_sales_fact",
     "ingest_master_snapshots", "ingest_daily_order_slice", "ingest_daily_line_slice",
     "create_warehouse_tables", "catalog_listing",
 ]

@@ -89,23 +89,8 @@ def ingest_daily_order_slice(src: Sources, wh: Warehouse, day) -> DataFrame:
 
 
 def ingest_daily_line_slice(src: Sources, wh: Warehouse) -> DataFrame:
-    """Land the lines of the landed order slice, repeated rows included.
-
-    The smallest and largest orderID of the slice bound the line scan first:
-    the bound never changes the result, but it reaches the Parquet reader,
-    which skips row groups whose orderID range cannot match, so a day's
-    slice does not read every line ever written when lines are stored in
-    roughly the order they were entered.
-    """
-    orders = wh.raw().table("sale_order").select("orderID")
-    lo, hi = orders.agg(F.min("orderID"), F.max("orderID")).collect()[0]
-    lines = src.table("order_detail")
-    if lo is None:
-        lines = lines.where(F.lit(False))
-    else:
-        lines = lines.where(F.col("orderID").between(lo, hi))
-    lines = lines.join(orders, "orderID", "left_semi")
-    replace_table(lines, wh.raw().path("order_detail"), ROW_GROUP_BYTES)
+    """Land the lines of the landed order slice, repeated rows included."""
+    replace_table(src.lines_of(wh.raw().table("sale_order")), wh.raw().path("order_detail"), ROW_GROUP_BYTES)
     return wh.raw().table("order_detail")
 
 
@@ -256,7 +241,7 @@ def backfill(src: Sources, wh: Warehouse, days: list[dt.date] | None = None) ->
     A failing day raises and stops the later days; the next call resumes at
     the first day that is not fully loaded.
     """
-    days = days or src.landing_days("shopper")
+    days = src.landing_days("shopper") if days is None else days
     loaded = set(wh.loaded_days())
     for day in days:
         if day not in loaded:

@@ -40,6 +40,20 @@ class Sources:
             df = df.where(F.col("snapshotDate") == F.lit(day))
         return df.distinct()
 
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """The lines of one day's orders, repeated rows included.
+
+        The smallest and largest orderID bound the line scan first: the bound
+        never changes the result, but it reaches the Parquet reader, which
+        skips row groups whose orderID range cannot match, so a day's slice
+        does not read every line ever written when lines are stored in roughly
+        the order they were entered.
+        """
+        orders = orders.select("orderID")
+        lo, hi = orders.agg(F.min("orderID"), F.max("orderID")).collect()[0]
+        within = F.lit(False) if lo is None else F.col("orderID").between(lo, hi)
+        return self.table("order_detail").where(within).join(orders, "orderID", "left_semi")
+
     def landing_days(self, name: str = "shopper") -> list[dt.date]:
         """Distinct snapshot dates of a snapshot table, ascending.
 
