@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -42,8 +42,11 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-#: Marks a cut; texts that hold it, or runs of spaces, are encoded in one piece.
+#: Marks a cut.
 CUT = "\0"
+#: Texts that hold one of these are encoded in one piece: tokens exist for runs of
+#: spaces and for spaces that alternate with no-break spaces, as in indented web pages.
+UNCUT = (CUT, "  ", " \u00a0 ")
 #: Cuts between a letter and a comma or full stop before white space, around a
 #: line break between words, and before a space.
 CUTS = (
@@ -89,7 +92,7 @@ class TextEncoder:
         if len(self.known) > KNOWN_PARTS:
             self._forget()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.or_(pc.match_substring(texts, "  "), pc.match_substring(texts, CUT))
+        whole = reduce(pc.or_, (pc.match_substring(texts, held) for held in UNCUT))
         cut = pc.if_else(whole, "", texts)
         for pattern, put in CUTS:
             cut = pc.replace_substring_regex(cut, pattern, put) if len(pattern) > 1 \

@@ -11,8 +11,8 @@ from starmart.llm.tokens import BYTE_VOCABULARY, vocabulary_path
 
 def test_round_trip_and_single_documents(spark):
     rng = random.Random(8)
-    # Texts made up for the test, with null, empty, long ones and control strings.
-    texts = [None, "", "a  b", "<|endoftext|>", "é" * 70_000, "x\x00y"] + \
+    # Texts made up for the test, with null, empty, long ones, control strings and no-break spaces.
+    texts = [None, "", "a  b", "<|endoftext|>", "é" * 70_000, "x\x00y", "x \u00a0 \u00a0 y", "x\n" + " \u00a0" * 9 + " y"] + \
         [" ".join(rng.choice(["the", "cat", "sat", "École", "9"]) for _ in range(rng.randrange(60))) for _ in range(300)]
     ids = rng.sample(range(-1000, 1000), len(texts))
     docs = spark.createDataFrame([(i, t, 1) for i, t in zip(ids, texts)], "doc_id long, text string, start int")
