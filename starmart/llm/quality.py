@@ -59,8 +59,8 @@ def labelled_sample(labels: DataFrame, size: int = LABELLED_SAMPLE) -> DataFrame
         F.min("quality").cast("int").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
-def fit(docs: DataFrame) -> np.ndarray:
-    """Log ratio of target to raw probability for each bucket.
+def fit(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log ratio of target to raw probability for each bucket, and the target's counts.
 
     ``docs`` has ``text`` and ``quality`` (1: target).  Each task sends its
     counts once; the driver gets one row per bucket.
@@ -82,18 +82,28 @@ def fit(docs: DataFrame) -> np.ndarray:
         target[r.bucket] += r.target
         raw[r.bucket] += r.raw
     if target.sum() == BUCKETS:  # no text is labelled good: nothing to prefer
-        return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+        return np.zeros(BUCKETS), target
+    return np.log(target / target.sum()) - np.log(raw / raw.sum()), target
 
 
-def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``doc_id``, ``quality`` and the document's ``log_weight``."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+def log_weights(docs: DataFrame, ratios: np.ndarray, target: np.ndarray) -> DataFrame:
+    """``doc_id``, ``quality`` and the document's ``log_weight``.
+
+    A text labelled good is weighed by the target model without its own counts,
+    so it weighs no more than an equally good text without a label.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((ratios, target))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios, target = shared.value
         for batch in text_slices(batches):
             found, owner = features(batch["text"])
-            sums = np.bincount(owner, shared.value[found], minlength=len(batch))
+            sums = np.bincount(owner, ratios[found], minlength=len(batch))
+            counted = pc.fill_null(pc.equal(batch["quality"], 1), False).to_numpy(zero_copy_only=False)[owner]
+            own, times = np.unique(owner[counted] * BUCKETS + found[counted], return_counts=True)
+            sums += np.bincount(own // BUCKETS, times * np.log1p(-times / target[own % BUCKETS]), minlength=len(batch))
+            total = np.bincount(owner[counted], minlength=len(batch))
+            sums -= total * np.log1p(-total / target.sum())
             yield pa.record_batch({"doc_id": batch["doc_id"], "quality": batch["quality"], "log_weight": pa.array(sums)})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "quality").mapInArrow(
@@ -123,7 +133,7 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     sample = F.broadcast(materialised(labelled_sample(labels), "quality-labels"))  # LABELLED_SAMPLE rows at most
     marked = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    weighed = materialised(log_weights(marked, fit(marked)), "log-weights")
+    weighed = materialised(log_weights(marked, *fit(marked)), "log-weights")
     known = weighed.where("quality IS NOT NULL").select("log_weight", "quality").toPandas()
     cut = best_cut(known["log_weight"].to_numpy(), known["quality"].to_numpy() == 1)
     keep = weighed.where(F.col("log_weight") >= F.lit(float(cut))).count()

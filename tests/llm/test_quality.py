@@ -1,8 +1,11 @@
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.quality import best_cut, resample
+from tests.conftest import data_dir
 
 
 def made_up_docs(rng, n):
@@ -24,6 +27,16 @@ def test_poor_held_out_documents_go_and_good_ones_stay(spark):
     assert got[-1].log_weight == got[-2].log_weight == 0
 
 
+@pytest.mark.parametrize("part", [0, 1])
+def test_good_documents_without_a_label_stay_like_labelled_ones(spark, part):
+    docs, labels = (spark.read.parquet(f"{data_dir('sf0.01')}/{t}.parquet") for t in ("documents", "labels"))
+    hidden = F.crc32(F.col("doc_id").cast("string")) % 2 == part
+    rows = resample(docs, labels.where(~hidden)).join(labels, "doc_id").select("kept", "quality", hidden.alias("hidden")).collect()
+    share = {(h, q): np.mean([r.kept for r in rows if (r.hidden, r.quality) == (h, q)]) for h in (True, False) for q in (0, 1)}
+    assert share[True, 1] > 0.9 and abs(share[True, 1] - share[False, 1]) < 0.05
+    assert share[True, 0] < 0.2
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "!!")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
