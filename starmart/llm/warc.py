@@ -2,8 +2,9 @@
 
 Each record is a gzip member of its own.  A reading task gets a byte range,
 scans it for gzip's magic bytes, and takes a place for a record only if it
-unpacks to a complete WARC header.  From there it reads record after record; it
-owns those that start inside its range and reads the last one to its end.
+unpacks to a complete WARC header.  From there it reads record after record, and
+scans again where none follows; it owns those that start inside its range and
+reads the last one to its end.
 
 Of pages with equal payloads one is stored as a response; the others become
 "revisit" records, which keep the digest and size but not the payload.  Payloads
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.store import open_folder, shared_folder
 
+log = logging.getLogger(__name__)
+
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 32_000_000
 READ_BYTES = 1_000_000
@@ -118,22 +122,36 @@ def _member(data, at: int) -> tuple[bytes, int] | None:
     return (content, place - len(unpack.unused_data)) if b"\r\n\r\n" in content and checked else None
 
 
-def records_in_range(data, start: int, stop: int) -> Iterator[bytes]:
-    """Unpacked records that start in bytes ``start`` to ``stop`` of an open archive."""
-    at, found = start, None
-    while at < stop and not found:
+def _next_magic(data, at: int, stop: int) -> int:
+    """The first place from ``at`` on that holds gzip's magic bytes; ``stop`` if none does before it."""
+    while at < stop:
         block = data.read_at(min(READ_BYTES, stop - at) + len(MAGIC) - 1, at)
-        hit = block.find(MAGIC)
-        if hit < 0:
-            at += max(1, len(block) - len(MAGIC) + 1)
-        elif found := _member(data, at + hit):
-            at += hit
-        else:
-            at += hit + 1
-    while found and at < stop:
-        content, at = found
-        yield content
-        found = _member(data, at) if at < stop else None
+        if (hit := block.find(MAGIC)) >= 0:
+            return at + hit
+        if len(block) < len(MAGIC):
+            break  # the file ends here
+        at += len(block) - len(MAGIC) + 1
+    return stop
+
+
+def records_in_range(data, start: int, stop: int) -> Iterator[bytes]:
+    """Unpacked records that start in bytes ``start`` to ``stop`` of an open archive.
+
+    Damaged members and those that hold no WARC record are skipped, with a warning
+    unless they come before the range's first record.
+    """
+    stop = min(stop, data.size())
+    at, end = start, None if start else 0  # end: where the next record should start, once that is known
+    while at < stop:
+        found = _member(data, at)
+        if not found:
+            at = _next_magic(data, at + 1, stop)
+        if end is not None and end < at and (found or at == stop):
+            log.warning("no WARC record in bytes %d to %d", end, at)
+        if found:
+            content, at = found
+            end = at
+            yield content
 
 
 def parse_record(content: bytes) -> dict:
