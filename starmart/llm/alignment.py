@@ -8,9 +8,10 @@ All tokens of a group are linked across the sides, and a pair of ids counts by
 how many documents link it, which shows what one vocabulary's token usually
 becomes in the other.
 
-Neither tokenizer makes tokens that run from other characters into a space.  So
-texts are cut before such spaces, and each distinct stretch is aligned once per
-worker.  The result equals aligning every text whole.
+Neither tokenizer makes tokens that run from other characters into a space, or
+from a letter into a full stop, comma or line break.  So texts are cut there,
+and each distinct stretch is aligned once per worker.  The result equals
+aligning every text whole.
 """
 
 from __future__ import annotations
@@ -28,19 +29,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.store import materialised
-from starmart.llm.tokens import BYTE_VOCABULARY, CUT, ENCODED_PARTS, text_slices, vocabulary_path
+from starmart.llm.tokens import BYTE_VOCABULARY, CUT, CUTS, ENCODED_PARTS, text_slices, vocabulary_path
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: A worker forgets its stretches beyond this many, or beyond so many distinct pairs of ids.
-KNOWN_PARTS = 400_000
-KNOWN_PAIRS = 1_000_000
+#: A worker forgets its stretches beyond this many.
+KNOWN_PARTS = 1_000_000
 #: Pairs of ids whose document counts are sent to the workers at a time.
 PAIRS_AT_ONCE = 2_000_000
-#: A space after a character that is no white space.
-CUT_BEFORE = r"([^\s\v\x{85}\x1c-\x1f\p{Z}]) "
+#: Cuts around punctuation and line breaks, and before a space after a character that is no white space.
+PART_CUTS = (*CUTS[:2], (r"([^\s\v\x{85}\x1c-\x1f\p{Z}\x00]) ", f"\\1{CUT} "))
 SPACE = "▁"
 
-MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+SIZES = ("n_a", "n_b", "n_groups", "n_links")
+LINKED = "doc_id long, groups string, " + ", ".join(f"{s} long" for s in SIZES) + ", a array<int>, b array<int>, times array<int>"
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -62,13 +63,9 @@ def _joined(texts: pa.Array, lengths: np.ndarray, by: str) -> pa.Array:
 
 
 class Aligner:
-    """Aligns texts; keeps what it found for the stretches it has met.
+    """Aligns texts; keeps what it found for the stretches it has met."""
 
-    ``codes`` (ascending) and ``counts`` give the number of documents of pairs
-    of ids, ``best`` the highest count of each id of the first side.
-    """
-
-    def __init__(self, tokenizer_json: str, model: bytes, codes: np.ndarray, counts: np.ndarray, best: np.ndarray):
+    def __init__(self, tokenizer_json: str, model: bytes):
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
@@ -78,38 +75,44 @@ class Aligner:
         self.a = Tokenizer.from_str(tokenizer_json)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=model)
-        value, size = byte_level_alphabet(), self.a.get_vocab_size()
-        tokens = (self.a.id_to_token(i) or "" for i in range(size))
+        value = byte_level_alphabet()
+        tokens = (self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size()))
         self.a_bytes = [bytes(value.get(c, 0) for c in t) for t in tokens]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.a_width = np.array(list(map(len, self.a_bytes)))
         self.b_width = np.array(list(map(len, self.b_bytes)))
-        self.codes, self.counts = codes, counts
-        self.best = np.pad(best, (0, size - len(best)))
-        self.forget()
+        self._forget()
 
-    def forget(self) -> None:
+    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.sums = np.zeros((0, len(MEASURES)), np.int64)
+        self.sizes = np.zeros((0, len(SIZES)), np.int64)
         self.whole = np.zeros(0, bool)  # both sides' tokens spell the stretch
         self.groups = pa.array([], pa.large_string())
-        self.links = np.zeros(0, np.int64)  # numbers of the linked pairs, stretch by stretch
+        self.links = np.zeros(0, np.int64)  # the linked pairs of ids, stretch by stretch
+        self.times = np.zeros(0, np.int64)
         self.ends = np.zeros(1, np.int64)
-        self.pairs: dict[int, int] = {}
-
-    def full(self) -> bool:
-        return len(self.known) > KNOWN_PARTS or len(self.pairs) > KNOWN_PAIRS
 
-    def _encoded(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)]
-        b = self.b.encode(parts, num_threads=1)
+    def _encoded(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both sides' ids and how many each part has, and which parts they spell; others have no ids."""
+        found_a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
+        # The tokenizer adds a space at the start; where the part has none, a line break keeps them apart.
+        found_b = self.b.encode([p[1:] if p[:1] == " " else "\n" + p for p in parts], num_threads=1)
         for i, p in enumerate(parts):
-            if not p:  # the tokenizer adds its space only before text
-                b[i] = [self.b.piece_to_id(SPACE)]
-        whole = np.array([b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == (" " + p).encode()
-                          for p, x, y in zip(parts, a, b)], bool)
-        return [x if w else [] for x, w in zip(a, whole)], [y if w else [] for y, w in zip(b, whole)], whole
+            if p == " ":  # the tokenizer adds its space only before text
+                found_b[i] = [self.b.piece_to_id(SPACE)]
+            elif p[:1] != " ":
+                found_b[i] = found_b[i][2:]
+        sizes = pc.binary_length(pa.array(parts, pa.large_string())).to_numpy()
+        text = "".join(parts).encode()
+        (a, a_lengths), (b, b_lengths) = _flat(found_a), _flat(found_b)
+        owner_a, owner_b = (np.repeat(np.arange(len(parts)), n) for n in (a_lengths, b_lengths))
+        whole = (np.bincount(owner_a, self.a_width[a], len(parts)) == sizes) & (np.bincount(owner_b, self.b_width[b], len(parts)) == sizes)
+        if whole.all() and b"".join(map(self.a_bytes.__getitem__, a.tolist())) == b"".join(map(self.b_bytes.__getitem__, b.tolist())) == text:
+            return a, a_lengths, b, b_lengths, whole
+        whole = np.array([b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == p.encode()
+                          for p, x, y in zip(parts, found_a, found_b)], bool)
+        return a[whole[owner_a]], a_lengths * whole, b[whole[owner_b]], b_lengths * whole, whole
 
     def _group_numbers(self, a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each token's group, counted over all stretches."""
@@ -129,14 +132,12 @@ class Aligner:
         return numbers[0], numbers[1]
 
     def _add(self, parts: list[str]) -> None:
-        found_a, found_b, whole = self._encoded(parts)
-        (a, a_lengths), (b, b_lengths) = _flat(found_a), _flat(found_b)
+        a, a_lengths, b, b_lengths, whole = self._encoded(parts)
         in_a, in_b = self._group_numbers(a, a_lengths, b, b_lengths)
-        owner_a = np.repeat(np.arange(len(parts)), a_lengths)
         groups = int(in_a[-1]) + 1 if len(a) else 0
         sizes_a, sizes_b = np.bincount(in_a, minlength=groups), np.bincount(in_b, minlength=groups)
         owner = np.zeros(groups, np.int64)
-        owner[in_a] = owner_a
+        owner[in_a] = np.repeat(np.arange(len(parts)), a_lengths)
         per_part = np.bincount(owner, minlength=len(parts))
         text = pc.binary_join_element_wise(
             _joined(pa.array(a).cast(pa.large_string()), sizes_a, ","), _joined(pa.array(b).cast(pa.large_string()), sizes_b, ","),
@@ -148,37 +149,29 @@ class Aligner:
         ids_b, times_b = np.unique(in_b * len(self.b_bytes) + b, return_counts=True)
         group_a, kinds_b = ids_a // len(self.a_bytes), np.bincount(ids_b // len(self.b_bytes), minlength=groups)
         partners = kinds_b[group_a]
-        first_b = (np.cumsum(kinds_b) - kinds_b)[group_a]
-        at_b = np.repeat(first_b - (np.cumsum(partners) - partners), partners) + np.arange(partners.sum())
-        id_a = np.repeat(ids_a % len(self.a_bytes), partners)
-        codes = id_a * len(self.b_bytes) + ids_b[at_b] % len(self.b_bytes)
+        at_b = _ranges((np.cumsum(kinds_b) - kinds_b)[group_a], partners)
+        links = np.repeat(ids_a % len(self.a_bytes), partners) * len(self.b_bytes) + ids_b[at_b] % len(self.b_bytes)
         times, of_part = np.repeat(times_a, partners) * times_b[at_b], np.repeat(owner[group_a], partners)
-
-        counts = np.zeros(len(codes), np.int64)
-        if len(self.codes):
-            at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-            counts = np.where(self.codes[at] == codes, self.counts[at], 0)
-        best = (counts > 0) & (counts == self.best[id_a])
-
-        def total(values: np.ndarray) -> np.ndarray:
-            out = np.zeros(len(parts), np.int64)
-            np.add.at(out, of_part, values)
-            return out
-
-        self.sums = np.concatenate([self.sums, np.stack(
-            [a_lengths, b_lengths, per_part, total(times), total(times * best), total(times * counts)], axis=1)])
+        per_link = np.zeros(len(parts), np.int64)
+        np.add.at(per_link, of_part, times)
+        self.sizes = np.concatenate([self.sizes, np.stack([a_lengths, b_lengths, per_part, per_link], axis=1)])
         self.whole = np.concatenate([self.whole, whole])
-        distinct, which = np.unique(codes, return_inverse=True)
-        numbers = np.fromiter((self.pairs.setdefault(c, len(self.pairs)) for c in distinct.tolist()), np.int64, len(distinct))
-        self.links = np.concatenate([self.links, numbers[which]])
+        self.links, self.times = np.concatenate([self.links, links]), np.concatenate([self.times, times])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(of_part, minlength=len(parts)))])
         self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
 
     def parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of each stretch of the texts, how many a text has, and which texts have tokens."""
+        if len(self.known) > KNOWN_PARTS:
+            self._forget()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        filled = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
+        texts = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
         uncut = pc.match_substring(texts, CUT)
-        split = pc.split_pattern(pc.replace_substring_regex(pc.if_else(uncut, "", texts), CUT_BEFORE, f"\\1{CUT}"), CUT)
+        cut = pc.if_else(uncut, "", texts)
+        for pattern, put in PART_CUTS:
+            cut = pc.replace_substring_regex(cut, pattern, put)
+        split = pc.split_pattern(cut, CUT)
         lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -188,56 +181,97 @@ class Aligner:
             self._add(new[i:i + ENCODED_PARTS])
         found = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         found[(np.cumsum(lengths) - lengths)[uncut.to_numpy(zero_copy_only=False)]] = [self.known[t] for t in held]
-        filled = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
         return found, lengths, filled & np.logical_and.reduceat(self.whole[found], np.cumsum(lengths) - lengths)
 
+    def pairs(self, parts: np.ndarray, lengths: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of ids that each text links, how often, and how many pairs a text has."""
+        doc = np.repeat(np.arange(len(lengths)), lengths)
+        once, repeats = np.unique((doc * len(self.known) + parts)[good[doc]], return_counts=True)
+        part = once % len(self.known)
+        count = np.diff(self.ends)[part]
+        at = _ranges(self.ends[part], count)
+        span = len(self.a_bytes) * len(self.b_bytes)
+        keys = np.repeat(once // len(self.known), count) * span + self.links[at]
+        order = np.argsort(keys)
+        keys, times = keys[order], (np.repeat(repeats, count) * self.times[at])[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        return keys[first] % span, np.add.reduceat(times, first) if len(first) else times, np.bincount(keys[first] // span, minlength=len(lengths))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Consecutive numbers from each start, so many of each."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
 
 _aligners: dict[str, Aligner] = {}
 
 
 def aligner(shared: Broadcast) -> Aligner:
     """This worker's aligner, which later tasks of the same job use again."""
-    name, *given = shared.value
+    name, tokenizer_json, model = shared.value
     if name not in _aligners:
         _aligners.clear()
-        _aligners[name] = Aligner(*given)
+        _aligners[name] = Aligner(tokenizer_json, model)
     return _aligners[name]
 
 
-def _share(spark: SparkSession, a_path: str, b_path: str, codes=(), counts=(), best=()) -> Broadcast:
+def linked_tokens(docs: DataFrame, a_path: str, b_path: str, digests: bool = False) -> DataFrame:
+    """Groups and sizes of :func:`align`, with the distinct pairs of ids (``a``, ``b``) that each document links how many ``times``."""
     with open(a_path, encoding="utf-8") as a, open(b_path, "rb") as b:
-        return spark.sparkContext.broadcast(
-            (uuid.uuid4().hex, a.read(), b.read(), *(np.array(x, np.int64) for x in (codes, counts, best))))
+        shared = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, a.read(), b.read()))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from hashlib import sha256
+
+        own = aligner(shared)
+        for batch in text_slices(batches):
+            parts, lengths, good = own.parts(batch["text"])
+            sizes = np.add.reduceat(own.sizes[parts], np.cumsum(lengths) - lengths) * good[:, None]
+            groups = pc.if_else(pa.array(good), _joined(own.groups.take(pa.array(parts)), lengths, ";"), "")
+            if digests:
+                groups = pa.array([sha256(g.as_buffer()).hexdigest() if ok else "" for g, ok in zip(groups, good)], pa.string())
+            pairs, times, count = own.pairs(parts, lengths, good)
+            ends = pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32())
+            lists = {name: pa.ListArray.from_arrays(ends, pa.array(values.astype(np.int32))) for name, values in
+                     (("a", pairs // len(own.b_bytes)), ("b", pairs % len(own.b_bytes)), ("times", times))}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "groups": groups.cast(pa.string()),
+                                   **{name: pa.array(sizes[:, i]) for i, name in enumerate(SIZES)}, **lists})
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(link, LINKED)
 
 
-def pair_counts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """``pair`` (id of the first side times the size of the second vocabulary, plus the second id) and the number of ``docs`` that link it."""
-    shared = _share(docs.sparkSession, a_path, b_path)
+def _codes(batch: pa.RecordBatch) -> np.ndarray:
+    """The pairs of a batch's documents as single numbers."""
+    return batch["a"].flatten().to_numpy().astype(np.int64) << 32 | batch["b"].flatten().to_numpy()
 
+
+def pair_counts(linked: DataFrame) -> DataFrame:
+    """``pair`` (both ids, 32 bits each) and the number of documents that link it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, docs_with = aligner(shared), np.zeros(0, np.int64)
+        for batch in batches:
+            pairs, docs = np.unique(_codes(batch), return_counts=True)
+            yield pa.record_batch({"pair": pa.array(pairs), "docs": pa.array(docs)})
 
-        def found() -> pa.RecordBatch:
-            codes, used = np.fromiter(own.pairs, np.int64, len(own.pairs)), np.flatnonzero(docs_with)
-            return pa.record_batch({"pair": pa.array(codes[used]), "docs": pa.array(docs_with[used])})
+    return linked.select("a", "b").mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
 
-        for batch in text_slices(batches):
-            if own.full():
-                yield found()
-                own.forget()
-                docs_with = np.zeros(0, np.int64)
-            parts, lengths, good = own.parts(batch["text"])
-            size, doc = len(own.known), np.repeat(np.arange(len(batch)), lengths)
-            once = pd.unique((doc * size + parts)[good[doc]])
-            part, times = once % size, np.diff(own.ends)[once % size]
-            at = np.repeat(own.ends[part] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-            linked = pd.unique(np.repeat(once // size, times) * len(own.pairs) + own.links[at]) % max(len(own.pairs), 1)
-            new = np.bincount(linked, minlength=len(own.pairs))
-            new[:len(docs_with)] += docs_with
-            docs_with = new
-        yield found()
 
-    return docs.select("text").mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
+def _add_counts(linked: DataFrame, pairs: np.ndarray, docs: np.ndarray, best: np.ndarray) -> DataFrame:
+    """``linked`` with the counts of these pairs (ascending) added to ``n_best`` and ``count_sum``."""
+    shared = linked.sparkSession.sparkContext.broadcast((pairs, docs, best))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, docs, best = shared.value
+        for batch in batches:
+            own, times = _codes(batch), batch["times"].flatten().to_numpy().astype(np.int64)
+            at = np.minimum(np.searchsorted(pairs, own), max(len(pairs) - 1, 0))
+            counts = np.where(pairs[at] == own, docs[at], 0) if len(pairs) else np.zeros(len(own), np.int64)
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["a"]).to_numpy())])
+            changed = {"count_sum": counts * times, "n_best": times * ((counts > 0) & (counts == best[own >> 32]))}
+            sums = {name: np.diff(np.concatenate([[0], np.cumsum(values)])[ends]) for name, values in changed.items()}
+            yield pa.record_batch({name: pc.add(batch[name], pa.array(sums[name])) if name in sums else batch[name]
+                                   for name in batch.schema.names})
+
+    return linked.mapInArrow(add, linked.schema)
 
 
 def align(docs: DataFrame, a_path: str, b_path: str, digests: bool = False, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
@@ -256,54 +290,20 @@ def align(docs: DataFrame, a_path: str, b_path: str, digests: bool = False, pair
     ignored; doc_ids may be null or repeat.
 
     The counts of ``pairs_at_once`` pairs are sent to the workers at a time; if
-    there are more, the texts are read once for each such part.
+    there are more, the links are read once for each such part.
     """
-    spark = docs.sparkSession
-    pairs = materialised(pair_counts(docs, a_path, b_path), "token-pairs")
-    from sentencepiece import SentencePieceProcessor
-
-    size_b = SentencePieceProcessor(model_file=b_path).get_piece_size()
-    tops = pairs.groupBy(F.expr(f"pair div {size_b}").alias("a")).agg(F.max("docs").alias("docs")).toPandas()  # a row per id at most
-    best = np.zeros(int(tops["a"].max()) + 1 if len(tops) else 0, np.int64)
+    linked = materialised(linked_tokens(docs, a_path, b_path, digests), "token-links")
+    pairs = materialised(pair_counts(linked), "token-pairs")
+    tops = pairs.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("docs").alias("docs")).toPandas()  # a row per id at most
+    best = np.zeros(int(tops["a"].max()) + 1 if len(tops) else 1, np.int64)
     best[tops["a"]] = tops["docs"]
     passes = max(1, -(-pairs.count() // pairs_at_once))
-    out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(0).cast("long").alias("n_best"),
-                      F.lit(0).cast("long").alias("count_sum"))
+    out = linked.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for k in range(passes):
         chosen = pairs.where(F.pmod(F.xxhash64("pair"), F.lit(passes)) == k).toPandas().sort_values("pair")
-        shared = _share(spark, a_path, b_path, chosen["pair"], chosen["docs"], best)
-        if k < passes - 1:
-            out = materialised(_measured(out, shared, last=False, digests=digests), "token-links")
-        else:
-            out = _measured(out, shared, last=True, digests=digests)
-    return out
-
-
-def _measured(docs: DataFrame, shared: Broadcast, last: bool, digests: bool) -> DataFrame:
-    """``docs`` with the counts of one part of the pairs added; the last pass returns all results instead of the text."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import sha256
-
-        own = aligner(shared)
-        for batch in text_slices(batches):
-            if own.full():
-                own.forget()
-            parts, lengths, good = own.parts(batch["text"])
-            sums = np.add.reduceat(own.sums[parts], np.cumsum(lengths) - lengths) * good[:, None]
-            found = {name: pa.array(sums[:, i]) for i, name in enumerate(MEASURES)}
-            for name in ("n_best", "count_sum"):
-                found[name] = pc.add(found[name], batch[name])
-            if not last:
-                yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "n_best": found["n_best"], "count_sum": found["count_sum"]})
-                continue
-            groups = pc.if_else(pa.array(good), _joined(own.groups.take(pa.array(parts)), lengths, ";"), "")
-            if digests:
-                groups = pa.array([sha256(g.as_buffer()).hexdigest() if ok else "" for g, ok in zip(groups, good)], pa.large_string())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "groups": groups.cast(pa.string()), **found})
-
-    if not last:
-        return docs.mapInArrow(measure, docs.schema)
-    return docs.mapInArrow(measure, "doc_id long, groups string, " + ", ".join(f"{m} long" for m in MEASURES))
+        counted = _add_counts(out, chosen["pair"].to_numpy(), chosen["docs"].to_numpy(), best)
+        out = counted if k == passes - 1 else materialised(counted, "token-links")
+    return out.drop("a", "b", "times")
 
 
 def document_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:

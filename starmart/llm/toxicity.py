@@ -199,7 +199,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     rate = sizes[1] / (sizes[0] + sizes[1])
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     once = (sample.select("doc_id", "toxic", words.alias("words"))
-            .select("doc_id", "toxic", F.explode(F.array_distinct(F.transform("words", _with_neighbours))).alias("w"))
+            .select("doc_id", "toxic", F.explode(F.transform("words", _with_neighbours)).alias("w"))
             .groupBy("w").agg(F.min(F.struct("toxic", "doc_id")).alias("first")))  # a clean text's, if any has it
     stems = (once.where(F.length("w.word") >= STEM_LETTERS)
              .groupBy("first").agg(F.collect_set("w.word").alias("words"))
