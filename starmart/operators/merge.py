@@ -169,6 +169,28 @@ def scd2_merge_step(
     return kept.unionByName(new.select(cols)), closed_now, highest
 
 
+def scd2_changes(
+    open_rows: DataFrame,
+    snapshot: DataFrame,
+    spec: DimensionSpec,
+    as_of: dt.date,
+    max_sk: int,
+) -> tuple[DataFrame, DataFrame, int]:
+    """What :func:`scd2_merge_step` changes: the new versions, the keys of the ended ones, and the highest key.
+
+    Unchanged rows, usually nearly all, are neither checkpointed nor written.
+    """
+    diff = snapshot_diff(snapshot.select(spec.snapshot_columns), open_rows.select(spec.sk, *spec.snapshot_columns),
+                         spec.key, spec.tracked)
+    action = F.col("action")
+    changes = diff.where(action != NOCHANGE).select(
+        F.col("o_" + spec.sk).alias("_ended"), (action == UPDATE).alias("_update"),
+        *[F.col("n_" + c).alias(c) for c in spec.snapshot_columns]).checkpoint(eager=True)
+    new, highest = number_rows(changes.where(F.col(spec.key).isNotNull()), ["_update", spec.key], spec.sk, offset=max_sk)
+    return (new.withColumn("effective_date", F.lit(as_of)),
+            changes.where("_ended IS NOT NULL").select(F.col("_ended").alias(spec.sk)), highest)
+
+
 def scd2_merge(
     history: DataFrame,
     snapshot: DataFrame,

@@ -16,6 +16,7 @@ from starmart.plans import pipeline
 from starmart.plans.dimensions import SOURCE_OF, SPECS, flattened_snapshot
 from starmart.plans.star import build_fact, build_fact_history
 from starmart.session import work_dir
+from starmart.sources import catalog
 from starmart.sources.schemas import STAR_SCHEMAS
 from starmart.sources.tables import Sources, parse_day
 from starmart.sources.warehouse import Warehouse, replace_table
@@ -232,25 +233,25 @@ def create_warehouse_tables(spark: SparkSession, source_dir: str,
                             root: str | None = None) -> DataFrame:
     """Create the raw and star databases over a warehouse folder; list the tables made.
 
-    The calendar is written for the range of order dates in the sources.
+    The calendar is written for the range of order dates in the sources.  Without
+    a warehouse root, the databases are of the run's own and are gone afterwards.
     """
     from starmart.plans.calendar import dim_date
-    from starmart.sources.catalog import catalog_listing
-    from starmart.sources.catalog import create_warehouse_tables as create
 
     wh = _warehouse(spark, "warehouse", root)
     replace_table(dim_date(spark, source_dir), wh.star_path("dim_date"))
-    made = create(wh, drop=root is None)  # a warehouse of its own gets tables of its own
-    return catalog_listing(spark, sorted({db for db, _ in made}))
+    return _listed(wh, root)
 
 
 def catalog_listing(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Databases and tables of the raw and warehouse layers after one daily load."""
-    from starmart.sources.catalog import catalog_listing as listing
-    from starmart.sources.catalog import create_warehouse_tables as create
-
-    src = Sources(spark, source_dir)
+    """Databases and tables of the raw and warehouse layers after all landing days were loaded."""
     wh = _warehouse(spark, "warehouse", root)
-    pipeline.backfill(src, wh, src.landing_days("shopper")[:1])
-    made = create(wh, drop=root is None)  # a warehouse of its own gets tables of its own
-    return listing(spark, sorted({db for db, _ in made}))
+    pipeline.backfill(Sources(spark, source_dir), wh)
+    return _listed(wh, root)
+
+
+def _listed(wh: Warehouse, root: str | None) -> DataFrame:
+    if root is not None:
+        return catalog.catalog_listing(wh.spark, sorted({db for db, _ in catalog.create_warehouse_tables(wh)}))
+    with catalog.own_databases(wh) as databases:
+        return catalog.catalog_listing(wh.spark, list(databases))

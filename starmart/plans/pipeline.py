@@ -1,11 +1,12 @@
 """The daily load: land raw data, merge the five dimensions, replace the fact day.
 
 ``daily_load`` runs one landing day against a warehouse that holds the state
-after all earlier days; ``backfill`` runs every landing day not yet loaded, in
-order, and stops at the first failure.  State lives only in the warehouse
-tables (see :mod:`starmart.sources.warehouse`), so a restart resumes at the
-first day that is not fully loaded, and rerunning the last day changes
-nothing.
+after all earlier days; ``backfill`` loads every landing day not yet loaded and
+stops at the first failure.  It loads the first days of an empty warehouse in
+one pass, which gives the same tables as one day after the other.  State lives
+only in the warehouse tables (see :mod:`starmart.sources.warehouse`), so a
+restart resumes at the first day that is not fully loaded, and rerunning the
+last day changes nothing.
 """
 
 from __future__ import annotations
@@ -15,17 +16,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from starmart.functions.columns import row_hash
+from starmart.operators.history import scd2_history, type1_drop_states
 from starmart.operators.keys import max_surrogate_key
-from starmart.operators.merge import scd1_merge, scd2_merge_step
+from starmart.operators.merge import scd1_merge, scd2_changes
 from starmart.plans.dimensions import SOURCE_OF, SPECS, flattened_snapshot
-from starmart.plans.quality_checks import require_valid_snapshot, require_valid_snapshots
-from starmart.plans.star import build_fact
+from starmart.plans.quality_checks import SnapshotError, require_valid_snapshot, require_valid_snapshots
+from starmart.plans.star import build_fact, build_fact_history
 from starmart.sources.catalog import register_day
-from starmart.sources.schemas import LOOKUP_TABLES, SNAPSHOT_TABLES, STAR_SCHEMAS
+from starmart.sources.schemas import LOOKUP_TABLES, SNAPSHOT_TABLES
 from starmart.sources.tables import Sources, parse_day
-from starmart.sources.warehouse import Warehouse, replace_table
+from starmart.sources.warehouse import Warehouse, replace_partitions, replace_table
 
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 TYPE2 = ("customer", "employee", "branch", "product")
@@ -114,8 +116,8 @@ def merge_dimension_day(dim: str, snapshot_src: Sources, wh: Warehouse, day: dt.
         open_before = wh.dim_open(spec.name, previous)
         if max_sk is None:
             max_sk = max_surrogate_key(wh.dimension(spec.name, previous), spec.sk)
-        open_after, closed_now, highest = scd2_merge_step(open_before, snap, spec, day, max_sk)
-        wh.write_dim_day(spec.name, day, open_after, closed_now)
+        new, ended, highest = scd2_changes(open_before, snap, spec, day, max_sk)
+        wh.write_dim_day(spec.name, day, new, ended)
         return highest
     stored = wh.dim_type1(spec.name, previous)
     if on_missing == "keep":
@@ -145,31 +147,21 @@ def replay_dimension(src: Sources, wh: Warehouse, dim: str, on_missing: str = "d
     table = SOURCE_OF[dim]
     days = days or src.landing_days(table)
     require_valid_snapshots({table: (src.table(table), SNAPSHOT_TABLES[table])})
-    done = set(_dim_days(wh, spec))
+    log = f"{spec.name}_log"
+    done = set(wh.loaded_days(log))
     previous = None
     highest = None
     for day in days:
         if day not in done:
             highest = merge_dimension_day(dim, src, wh, day, previous, on_missing=on_missing,
                                           validate=False, max_sk=highest)
+            wh.mark_loaded(day, log=log)
         else:
             highest = None
         previous = day
     return dimension_after(wh, dim, previous)
 
 
-def _dim_days(wh: Warehouse, spec) -> list[dt.date]:
-    if spec.scd_type == 2:
-        df = wh.read_or_empty(wh.star_path(spec.name, "open"), _open_schema(spec.name))
-    else:
-        df = wh.read_or_empty(wh.star_path(spec.name), _open_schema(spec.name))
-    return sorted(r[0] for r in df.select("load_date").distinct().collect())
-
-
-def _open_schema(name):
-    return T.StructType([*STAR_SCHEMAS[name].fields, T.StructField("load_date", T.DateType())])
-
-
 def dimension_after(wh: Warehouse, dim: str, day: dt.date | None) -> DataFrame:
     spec = SPECS[dim]
     if spec.scd_type == 2:
@@ -184,6 +176,26 @@ def open_versions(wh: Warehouse, dim: str, day: dt.date | None) -> DataFrame:
     return wh.dim_type1(spec.name, day)
 
 
+# --- orders -------------------------------------------------------------------
+def orders_digests(orders: DataFrame, lines: DataFrame) -> dict[dt.date, str]:
+    """A digest of each day's orders and their distinct lines, whatever the order of the rows.
+
+    The hashes of all rows are added up in two halves, so tasks send one row per
+    day and equal days give equal digests.  Days without orders have none.
+    """
+    def hashed(df: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+        h = F.xxhash64(F.lit(kind), row_hash(sorted(columns)))
+        return df.select("orderDate", F.lit(kind).alias("kind"), F.shiftright(h, 32).alias("high"), h.bitwiseAND(0xFFFFFFFF).alias("low"))
+
+    own = lines.distinct().join(orders.select(F.col("orderID").alias("_order"), "orderDate"), F.col("orderID") == F.col("_order"))
+    rows = hashed(orders, "order", orders.columns).unionByName(hashed(own, "line", lines.columns))
+    sums = rows.groupBy("orderDate", "kind").agg(F.concat_ws(":", F.count(F.lit(1)), F.sum("high"), F.sum("low")).alias("sums"))
+    days: dict[dt.date, str] = {}
+    for r in sums.orderBy("orderDate", "kind").collect():  # two rows per day
+        days[r.orderDate] = f"{days.get(r.orderDate, '')}{r.kind} {r.sums} "
+    return days
+
+
 # --- one day -------------------------------------------------------------------
 def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
     """Load one landing day; returns that day's fact rows as written.
@@ -215,34 +227,108 @@ def daily_load(src: Sources, wh: Warehouse, day) -> DataFrame:
     known = wh.highest_keys_after(previous) if previous else {}
     highest: dict[str, int] = {}
 
-    def merge(dim: str) -> None:
-        spec = SPECS[dim]
+    digests: dict[dt.date, str] = {}
+
+    def merge(part: str) -> None:
+        if part == "orders":
+            digests.update(orders_digests(raw.table("sale_order"), raw.table("order_detail")))
+            return
+        spec = SPECS[part]
         start = 0 if previous is None else known.get(spec.name)
-        top = merge_dimension_day(dim, raw, wh, day, previous, validate=False, max_sk=start)
+        top = merge_dimension_day(part, raw, wh, day, previous, validate=False, max_sk=start)
         if top is not None:
             highest[spec.name] = top
 
-    run_concurrently(merge, SPECS)
+    run_concurrently(merge, [*SPECS, "orders"], workers=6)
     fact = build_fact(
         raw.table("sale_order"), raw.table("order_detail"),
         *[open_versions(wh, dim, day) for dim in ("customer", "employee", "branch",
                                                    "product", "promotion")],
     )
     wh.write_fact_day(day, fact)
-    wh.mark_loaded(day, highest)
+    wh.mark_loaded(day, highest, digests.get(day))
     register_day(wh, day)
     key = day.year * 10000 + day.month * 100 + day.day
     return wh.fact().where(F.col("date_key") == key)
 
 
+# --- many days -------------------------------------------------------------------
+def initial_load(src: Sources, wh: Warehouse, days: list[dt.date]) -> None:
+    """Load the first ``days`` of an empty warehouse in one pass.
+
+    The tables equal those of one daily load after the other: each dimension's
+    history over all days is computed at once and its versions are written into
+    the partitions of the days they began and ended on.  The log gets its entries
+    last, so after a failure the load starts over.
+    """
+    histories: dict[str, DataFrame] = {}
+
+    def compute(part: str) -> None:
+        if part == "check":
+            require_valid_snapshots(
+                {table: (src.table(table).where(F.col("snapshotDate").isin(days)), SNAPSHOT_TABLES[table])
+                 for table in map(SOURCE_OF.get, SPECS)})
+        else:
+            build = scd2_history if SPECS[part].scd_type == 2 else type1_drop_states
+            histories[part] = build(flattened_snapshot(src, part), SPECS[part], days)
+
+    def write(part: str) -> None:
+        if part == "masters":
+            ingest_master_snapshots(src, wh, days[-1], count=False)
+        elif part == "orders":
+            ingest_daily_order_slice(src, wh, days[-1])
+            ingest_daily_line_slice(src, wh)
+        elif part == "digests":
+            digests.update(orders_digests(orders, lines))
+        elif SPECS[part].scd_type == 2:
+            wh.write_dim_history(SPECS[part].name, histories[part])
+        else:
+            replace_partitions(histories[part], wh.star_path(SPECS[part].name), "load_date")
+
+    run_concurrently(compute, ["check", *SPECS], workers=6)  # nothing is written before all snapshots have passed
+    orders, lines = src.table("sale_order").where(F.col("orderDate").isin(days)), src.table("order_detail")
+    digests: dict[dt.date, str] = {}
+    run_concurrently(write, [*SPECS, "masters", "orders", "digests"], workers=8)
+    fact = build_fact_history(orders, lines, *[wh.dimension(SPECS[d].name, days[-1]) for d in TYPE2],
+                              wh.type1_states("dim_promotion"))
+    # Neighbouring dates share a task; the other keys let a busy date spread over several.
+    replace_partitions(fact.repartitionByRange("date_key", "product_sk", "customer_sk"), wh.star_path("fct_sale"), "date_key")
+    highest: dict[str, int] = {}
+    entries = {}
+    tops = {(name, r.day): r.top for name, r in _highest_by_day(wh, days[-1])}
+    for day in days:
+        for dim in TYPE2:
+            name = SPECS[dim].name
+            highest[name] = max(highest.get(name, 0), tops.get((name, day), 0))
+        entries[day] = (dict(highest), digests.get(day))
+    wh.mark_all(entries)
+    for day in days:
+        register_day(wh, day)
+
+
+def _highest_by_day(wh: Warehouse, last: dt.date):
+    for dim in TYPE2:
+        spec = SPECS[dim]
+        for r in wh.dimension(spec.name, last).groupBy(F.col("effective_date").alias("day")).agg(F.max(spec.sk).alias("top")).collect():
+            yield spec.name, r
+
+
 def backfill(src: Sources, wh: Warehouse, days: list[dt.date] | None = None) -> DataFrame:
     """Load every landing day not yet loaded, in order; return the whole fact.
 
-    A failing day raises and stops the later days; the next call resumes at
-    the first day that is not fully loaded.
+    A bad day raises and stops the later days; the days before it are loaded,
+    and the next call resumes at the first day that is not fully loaded.
     """
     days = src.landing_days("shopper") if days is None else days
     loaded = set(wh.loaded_days())
+    if not loaded and len(days) > 1:
+        try:
+            initial_load(src, wh, days)
+        except SnapshotError as bad:
+            if before := [d for d in days if bad.day and d < bad.day]:
+                initial_load(src, wh, before)
+            raise
+        return wh.fact()
     for day in days:
         if day not in loaded:
             daily_load(src, wh, day)

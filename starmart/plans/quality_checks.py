@@ -9,7 +9,11 @@ from starmart.functions.columns import row_hash
 
 
 class SnapshotError(ValueError):
-    """A daily snapshot has NULL keys or conflicting rows for one key."""
+    """A daily snapshot has NULL keys or conflicting rows for one key; ``day`` is the first such day."""
+
+    def __init__(self, message: str, day=None):
+        super().__init__(message)
+        self.day = day
 
 
 def snapshot_key_report(rows: DataFrame, key: str, day_col: str = "snapshotDate") -> DataFrame:
@@ -61,4 +65,4 @@ def require_valid_snapshots(tables: dict[str, tuple[DataFrame, str]]) -> None:
         details = ", ".join(
             f"{r['table_name']} {r['day']}: NULL keys present={r['null_keys'] > 0}, "
             f"{r['conflicting_keys']} conflicting keys" for r in bad)
-        raise SnapshotError(f"snapshot rejected ({details})")
+        raise SnapshotError(f"snapshot rejected ({details})", min((r["day"] for r in bad if r["day"]), default=None))

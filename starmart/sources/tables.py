@@ -69,6 +69,18 @@ class Sources:
         return [r[0] for r in rows]
 
 
+class PatchedSources(Sources):
+    """Other sources with some tables replaced by frames, such as a corrected delivery."""
+
+    def __init__(self, src: Sources, tables: dict[str, DataFrame]):
+        super().__init__(src.spark, src.folder)
+        self._src = src
+        self._tables = tables
+
+    def table(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else self._src.table(name)
+
+
 def parse_day(day) -> dt.date:
     """Accept a ``date`` or an ISO ``yyyy-mm-dd`` string; reject anything else."""
     if isinstance(day, dt.datetime):

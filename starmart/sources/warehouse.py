@@ -3,16 +3,19 @@
 ::
 
     <root>/raw/<table>.parquet                 landed copies, replaced whole each day
-    <root>/star/<dim>/open/load_date=<d>       open versions after loading day d
-    <root>/star/<dim>/closed/expiration_date=<d>  versions closed on day d (type 2)
+    <root>/star/<dim>/versions/effective_date=<d>  versions that began on day d (type 2)
+    <root>/star/<dim>/closings/expiration_date=<d>  keys of the versions that ended on day d
     <root>/star/dim_promotion/load_date=<d>    type-1 table after loading day d
     <root>/star/fct_sale/date_key=<yyyyMMdd>   sales fact, one partition per day
-    <root>/control/load_log                    one row per fully loaded day
-
-A type-2 dimension never rewrites its closed history: a daily merge reads the
-open versions of the previous day and writes the new open set and the rows it
-closed.  Every write replaces exactly the partition of the day being loaded,
-so rerunning a day gives the same tables as running it once.
+    <root>/control/load_log                    what was loaded or undone, and when
+    <root>/control/load_audit                  each load compared with its source
+
+A type-2 dimension stores every version once and never rewrites it.  A day
+writes only its changes: new versions, and the surrogate keys of those it
+ended.  A version is open after day d if it began by then and has not ended, so
+the table can be read as it stood after any loaded day.  Every write replaces
+exactly the partition of the day being loaded, so rerunning a day gives the same
+tables as running it once.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.columns import OPEN_END
 from starmart.sources.schemas import STAR_SCHEMAS
 from starmart.sources.tables import Sources
 
@@ -31,9 +35,15 @@ LOG_SCHEMA = T.StructType([
     T.StructField("load_day", T.DateType(), False),
     T.StructField("loaded_at", T.TimestampType(), True),
     T.StructField("highest_keys", T.MapType(T.StringType(), T.LongType()), True),
+    T.StructField("orders_digest", T.StringType(), True),
+    T.StructField("undone", T.BooleanType(), True),
 ])
 
 
+#: Spark's folder name for rows whose partition column is null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(name, dtype, True)])
 
@@ -56,6 +66,11 @@ def replace_partition(df: DataFrame, table_path: str, column: str, value) -> Non
     df.drop(column).write.mode("overwrite").parquet(os.path.join(table_path, f"{column}={text}"))
 
 
+def replace_partitions(df: DataFrame, table_path: str, column: str) -> None:
+    """Replace a whole partitioned table; every partition value becomes a folder."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(table_path)
+
+
 class Warehouse:
     """The raw layer and star schema under one root folder."""
 
@@ -76,9 +91,14 @@ class Warehouse:
         p = os.path.join(self.root, "star", name)
         return os.path.join(p, part) if part else p
 
-    @property
-    def log_path(self) -> str:
-        return os.path.join(self.root, "control", "load_log")
+    def control_path(self, name: str) -> str:
+        return os.path.join(self.root, "control", name)
+
+    def append(self, rows: DataFrame, name: str, schema: str) -> None:
+        """Add rows to a control table, cast to its declared types; earlier rows stay."""
+        declared = T.StructType.fromDDL(schema)
+        rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]) \
+            .coalesce(1).write.mode("append").parquet(self.control_path(name))
 
     # --- empty tables -----------------------------------------------------------
     def read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
@@ -90,70 +110,100 @@ class Warehouse:
             raise
 
     # --- load log -------------------------------------------------------------
-    def loaded_days(self) -> list[dt.date]:
-        rows = self.read_or_empty(self.log_path, LOG_SCHEMA).select("load_day").distinct()
-        return sorted(r[0] for r in rows.collect())
+    def _log(self, log: str = "load_log") -> DataFrame:
+        """The newest entry of each day that is loaded and not undone."""
+        rows = self.read_or_empty(self.control_path(log), LOG_SCHEMA)
+        newest = rows.groupBy("load_day").agg(F.max_by(F.struct("highest_keys", "orders_digest", "undone"), "loaded_at").alias("e"))
+        return newest.where(~F.coalesce("e.undone", F.lit(False))).select("load_day", "e.*")
+
+    def loaded_days(self, log: str = "load_log") -> list[dt.date]:
+        return sorted(r[0] for r in self._log(log).select("load_day").collect())
 
-    def mark_loaded(self, day: dt.date, highest_keys: dict[str, int] | None = None) -> None:
+    def mark_loaded(self, day: dt.date, highest_keys: dict[str, int] | None = None,
+                    orders_digest: str | None = None, log: str = "load_log") -> None:
         """Record ``day`` as fully loaded, with each dimension's highest surrogate key."""
-        row = self.spark.createDataFrame(
-            [(day, highest_keys or {})],
-            "load_day date, highest_keys map<string,bigint>",
+        self.mark_all({day: (highest_keys or {}, orders_digest)}, log=log)
+
+    def mark_all(self, days: dict[dt.date, tuple[dict[str, int], str | None]], undone: bool = False, log: str = "load_log") -> None:
+        """Record several days at once, as loaded or as undone."""
+        rows = self.spark.createDataFrame(
+            [(day, dict(keys), digest, undone) for day, (keys, digest) in days.items()],
+            "load_day date, highest_keys map<string,bigint>, orders_digest string, undone boolean",
         ).withColumn("loaded_at", F.current_timestamp())
-        row.select("load_day", "loaded_at", "highest_keys").coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
+        rows.select(LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.control_path(log))
 
-    def highest_keys_after(self, day: dt.date | None) -> dict[str, int]:
+    def highest_keys_after(self, day: dt.date | None, log: str = "load_log") -> dict[str, int]:
         """Highest surrogate keys recorded when ``day`` was last loaded (empty if unknown)."""
-        if day is None:
-            return {}
-        rows = self.read_or_empty(self.log_path, LOG_SCHEMA).where(
-            F.col("load_day") == F.lit(day)).orderBy(F.col("loaded_at").desc()).select("highest_keys").limit(1).collect()
+        rows = [] if day is None else self._log(log).where(F.col("load_day") == F.lit(day)).select("highest_keys").collect()
         return dict(rows[0][0] or {}) if rows else {}
 
+    def orders_digests(self) -> dict[dt.date, str]:
+        """The digest of each loaded day's orders, as they were when loaded."""
+        return {r.load_day: r.orders_digest for r in self._log().collect()}
+
     def last_loaded_before(self, day: dt.date) -> dt.date | None:
         earlier = [d for d in self.loaded_days() if d < day]
         return earlier[-1] if earlier else None
 
     # --- type-2 dimensions ----------------------------------------------------
-    def dim_open(self, name: str, load_day: dt.date | None) -> DataFrame:
+    def _versions(self, name: str, load_day: dt.date) -> tuple[DataFrame, DataFrame]:
+        """Versions that began and keys that ended by ``load_day``."""
         schema = STAR_SCHEMAS[name]
-        if load_day is None:
-            return self.spark.createDataFrame([], schema)
-        df = self.read_or_empty(self.star_path(name, "open"),
-                                 _with_field(schema, "load_date", T.DateType()))
-        return df.where(F.col("load_date") == F.lit(load_day)).select(schema.fieldNames())
+        begun = self.read_or_empty(self.star_path(name, "versions"), T.StructType(
+            [f for f in schema.fields if f.name not in ("expiration_date", "current_flag")]))
+        ended = self.read_or_empty(self.star_path(name, "closings"), T.StructType(
+            [schema.fields[0], schema["expiration_date"]]))
+        return (begun.where(F.col("effective_date") <= F.lit(load_day)),
+                ended.where(F.col("expiration_date") <= F.lit(load_day)))
 
-    def dim_closed(self, name: str, up_to: dt.date | None) -> DataFrame:
+    def dim_open(self, name: str, load_day: dt.date | None) -> DataFrame:
+        """The versions of a type-2 dimension that were open after ``load_day``."""
         schema = STAR_SCHEMAS[name]
-        if up_to is None:
+        if load_day is None:
             return self.spark.createDataFrame([], schema)
-        df = self.read_or_empty(self.star_path(name, "closed"), schema)
-        return df.where(F.col("expiration_date") <= F.lit(up_to)).select(schema.fieldNames())
+        begun, ended = self._versions(name, load_day)
+        return begun.join(ended, schema.fieldNames()[0], "left_anti").withColumns({
+            "expiration_date": F.lit(OPEN_END).cast("date"), "current_flag": F.lit(1)}).select(schema.fieldNames())
 
     def dimension(self, name: str, load_day: dt.date | None) -> DataFrame:
         """Every version of a type-2 dimension as it stood after ``load_day``."""
-        return self.dim_closed(name, load_day).unionByName(self.dim_open(name, load_day))
+        schema = STAR_SCHEMAS[name]
+        if load_day is None:
+            return self.spark.createDataFrame([], schema)
+        begun, ended = self._versions(name, load_day)
+        return begun.join(ended, schema.fieldNames()[0], "left").withColumns({
+            "current_flag": F.col("expiration_date").isNull().cast("int"),
+            "expiration_date": F.coalesce("expiration_date", F.lit(OPEN_END).cast("date"))}).select(schema.fieldNames())
 
-    def write_dim_day(self, name: str, day: dt.date, open_rows: DataFrame,
-                      closed_now: DataFrame) -> None:
-        """Write the versions closed on ``day``, then the open set after it.
+    def write_dim_day(self, name: str, day: dt.date, new_versions: DataFrame, ended: DataFrame) -> None:
+        """Write what a day changed: the versions that it began, and the keys of those that it ended."""
+        cols = STAR_SCHEMAS[name].fieldNames()
+        replace_partition(ended.select(cols[0]), self.star_path(name, "closings"), "expiration_date", day)
+        replace_partition(new_versions.select(cols[:-3]), self.star_path(name, "versions"), "effective_date", day)
 
-        A day with an open set counts as done, so the closed versions go first.
-        """
+    def write_dim_history(self, name: str, history: DataFrame) -> None:
+        """Write all versions of a dimension at once, into the partitions that daily loads would have written."""
         cols = STAR_SCHEMAS[name].fieldNames()
-        replace_partition(closed_now.select(cols), self.star_path(name, "closed"), "expiration_date", day)
-        replace_partition(open_rows.select(cols).withColumn("load_date", F.lit(day)),
-                          self.star_path(name, "open"), "load_date", day)
+        replace_partitions(history.select(cols[:-2]), self.star_path(name, "versions"), "effective_date")
+        replace_partitions(history.where("current_flag = 0").select(cols[0], "expiration_date"),
+                           self.star_path(name, "closings"), "expiration_date")
+
+    def rewrite_versions(self, name: str, versions: DataFrame) -> None:
+        """Replace the stored versions of all days that occur in ``versions``, which may come from this table."""
+        staged = versions.select(STAR_SCHEMAS[name].fieldNames()[:-2]).checkpoint(eager=True)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("effective_date").parquet(self.star_path(name, "versions"))
 
     # --- type-1 dimension -----------------------------------------------------
+    def type1_states(self, name: str) -> DataFrame:
+        """A type-1 dimension after each load, with its ``load_date``."""
+        return self.read_or_empty(self.star_path(name), _with_field(STAR_SCHEMAS[name], "load_date", T.DateType()))
+
     def dim_type1(self, name: str, load_day: dt.date | None) -> DataFrame:
         schema = STAR_SCHEMAS[name]
         if load_day is None:
             return self.spark.createDataFrame([], schema)
-        df = self.read_or_empty(self.star_path(name),
-                                 _with_field(schema, "load_date", T.DateType()))
-        return df.where(F.col("load_date") == F.lit(load_day)).select(schema.fieldNames())
+        return self.type1_states(name).where(F.col("load_date") == F.lit(load_day)).select(schema.fieldNames())
 
     def write_type1_day(self, name: str, day: dt.date, rows: DataFrame) -> None:
         cols = STAR_SCHEMAS[name].fieldNames()
@@ -170,7 +220,11 @@ class Warehouse:
             STAR_SCHEMAS["fct_sale"].fieldNames())
 
     def write_fact_day(self, day: dt.date, rows: DataFrame) -> None:
-        key = day.year * 10000 + day.month * 100 + day.day
+        self.write_fact_key(day.year * 10000 + day.month * 100 + day.day, rows)
+
+    def write_fact_key(self, key: int | None, rows: DataFrame) -> None:
+        """Replace the fact rows of one ``date_key``; None holds the rows without a date."""
+        key = NO_VALUE if key is None else key
         replace_partition(rows.select(STAR_SCHEMAS["fct_sale"].fieldNames()),
                           self.star_path("fct_sale"), "date_key", key)
 

@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import loads, pipeline
-from starmart.sources.catalog import catalog_listing, create_warehouse_tables, drop_warehouse_tables
+from starmart.plans import loads, marts, pipeline
+from starmart.sources.catalog import CatalogConflict, catalog_listing, create_warehouse_tables, drop_warehouse_tables
 from starmart.sources.tables import Sources
 from starmart.sources.warehouse import Warehouse
 
@@ -18,8 +19,7 @@ def test_registered_tables_read_the_warehouse(spark, sf001, tmp_path):
     made = create_warehouse_tables(wh, raw_db="t_raw", star_db="t_star")
     assert ("t_star", "fct_sale") in made and ("t_raw", "shopper") in made
     assert spark.sql("SELECT count(*) FROM t_star.fct_sale").collect()[0][0] == wh.fact().count()
-    open_rows = spark.sql(f"SELECT count(*) FROM t_star.dim_customer_open "
-                          f"WHERE load_date = DATE '{days[1]}'").collect()[0][0]
+    open_rows = spark.sql("SELECT count(*) FROM t_star.dim_customer WHERE current_flag = 1").collect()[0][0]
     assert open_rows == wh.dim_open("dim_customer", days[1]).count()
     listed = {(r.database, r.table_name) for r in catalog_listing(spark, ["t_raw", "t_star"])
               .collect()}
@@ -43,6 +43,39 @@ def test_dimensions_by_name_follow_the_daily_load(spark, sf001, tmp_path):
     drop_warehouse_tables(spark)
 
 
+def test_foreign_tables_survive_all_jobs(spark, sf001, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_star")
+    spark.range(3).write.mode("overwrite").saveAsTable("shop_star.someone_elses")
+    spark.range(4).write.mode("overwrite").saveAsTable("shop_star.dim_date")  # managed, under a name of ours
+    before = {d.name for d in spark.catalog.listDatabases()}
+    loads.create_warehouse_tables(spark, sf001)
+    listed = loads.catalog_listing(spark, sf001).collect()
+    assert {"fct_sale", "dim_customer", "dim_date"} <= {r.table_name for r in listed}
+    marts.sales_mart(spark, sf001)
+    drop_warehouse_tables(spark)
+    assert spark.table("shop_star.someone_elses").count() == 3 and spark.table("shop_star.dim_date").count() == 4
+    assert {d.name for d in spark.catalog.listDatabases()} == before
+    spark.sql("DROP TABLE shop_star.someone_elses")
+    spark.sql("DROP TABLE shop_star.dim_date")
+
+
+def test_names_of_another_warehouse_are_an_error(spark, sf001, tmp_path):
+    create_warehouse_tables(Warehouse(spark, str(tmp_path / "other")))
+    with pytest.raises(CatalogConflict):
+        marts.sales_mart(spark, sf001, str(tmp_path / "wh"))
+    drop_warehouse_tables(spark)
+
+
+def test_late_orders_appear_by_name(spark, sf001, tmp_path):
+    src, wh = Sources(spark, sf001), Warehouse(spark, str(tmp_path / "wh"))
+    pipeline.backfill(src, wh, src.landing_days()[:2])
+    create_warehouse_tables(wh)
+    before = spark.table("shop_star.fct_sale").count()
+    marts.add_late_orders(src, wh)
+    assert spark.table("shop_star.fct_sale").count() == wh.fact().count() > before
+    drop_warehouse_tables(spark)
+
+
 def test_rebuilt_fact_is_partitioned_by_date_key(spark, sf001):
     fact = loads.rebuild_sales_fact(spark, sf001)
     files = fact.inputFiles()

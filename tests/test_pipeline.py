@@ -38,6 +38,29 @@ def test_backfill_dimensions_equal_one_pass_history(spark, built):
             loads.dimension_history(src, dim, src.landing_days("shopper")).collect()), dim
 
 
+def test_one_pass_equals_one_day_after_the_other(spark, built, tmp_path):
+    folder, root, fact_rows = built
+    src, once, daily = Sources(spark, folder), Warehouse(spark, root), Warehouse(spark, str(tmp_path))
+    for day in src.landing_days():
+        pipeline.daily_load(src, daily, day)
+    assert norm_rows(daily.fact().collect()) == fact_rows
+    for day in src.landing_days()[3:]:
+        for dim in pipeline.SPECS:
+            assert norm_rows(pipeline.dimension_after(once, dim, day).collect()) == \
+                norm_rows(pipeline.dimension_after(daily, dim, day).collect()), (dim, day)
+        assert once.highest_keys_after(day) == daily.highest_keys_after(day)
+    assert once.orders_digests() == daily.orders_digests()
+
+
+def test_a_day_writes_only_its_changes(spark, built):
+    _, root, _ = built
+    wh = Warehouse(spark, root)
+    for dim in pipeline.TYPE2:
+        spec = pipeline.SPECS[dim]
+        versions = spark.read.parquet(wh.star_path(spec.name, "versions"))
+        assert versions.count() == versions.select(spec.sk).distinct().count() == wh.dimension(spec.name, wh.latest_loaded()).count()
+
+
 def test_rerunning_the_last_day_changes_nothing(spark, built):
     folder, root, fact_rows = built
     src = Sources(spark, folder)
@@ -132,7 +155,7 @@ def test_a_failed_day_stops_later_days_and_a_rerun_resumes(spark, sf001, tmp_pat
     with pytest.raises(SnapshotError):
         pipeline.backfill(Sources(spark, str(bad_dir)), wh)
     assert wh.loaded_days() == days[:2]
-    assert wh.dim_open("dim_customer", days[2]).count() == 0
+    assert wh.dimension("dim_customer", days[-1]).where(F.col("effective_date") >= F.lit(days[2])).count() == 0
     fact = pipeline.backfill(Sources(spark, str(good_dir)), wh)
     assert wh.loaded_days() == days
     assert norm_rows(fact.collect()) == norm_rows(loads.StarHistory(src).fact().collect())
