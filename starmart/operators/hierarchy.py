@@ -9,6 +9,8 @@ round's state is checkpointed, so the plan does not grow with the depth.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +34,16 @@ def walk_to_top(nodes: DataFrame, node_id: str, parent_id: str, label: str | Non
         F.array(F.col("_id")).alias("visited"), F.array(F.col("_label")).alias("labels"),
         F.lit(None).cast("string").alias("stop"),
     )
-    done = None
+    done = []  # the walks that ended in each round
     while True:
-        state = state.checkpoint(eager=True)
         j = state.join(table, state["next"] == table["_id"], "left")
         stop = (
             F.when(F.col("next").isNull(), F.lit(ROOT))
             .when(F.col("_id").isNull(), F.lit(MISSING))
             .when(F.array_contains("visited", F.col("next")), F.lit(CYCLE))
         )
-        j = j.withColumn("stop", stop)
-        finished = j.where(F.col("stop").isNotNull()).select(
-            "start", "top", "next", "steps", "visited", "labels", "stop")
-        done = finished if done is None else done.unionByName(finished)
+        j = j.withColumn("stop", stop).checkpoint(eager=True)
+        done.append(j.where(F.col("stop").isNotNull()).select("start", "top", "steps", "visited", "labels", "stop"))
         state = j.where(F.col("stop").isNull()).select(
             "start", F.col("next").alias("top"), F.col("_parent").alias("next"),
             (F.col("steps") + 1).alias("steps"),
@@ -52,7 +51,6 @@ def walk_to_top(nodes: DataFrame, node_id: str, parent_id: str, label: str | Non
             F.concat("labels", F.array("_label")).alias("labels"),
             "stop",
         )
-        done = done.checkpoint(eager=True)
         if state.isEmpty():
             break
-    return done.drop("next")
+    return reduce(DataFrame.unionByName, done)

@@ -11,7 +11,7 @@ from starmart.operators.merge import update_from, upsert_by_key
 from starmart.plans.quality_checks import snapshot_key_report
 from starmart.plans.pipeline import run_concurrently
 from starmart.plans.sales import order_line_totals
-from starmart.session import work_dir
+from starmart.session import checkpoint_dir, work_dir
 from starmart.sources.schemas import SNAPSHOT_TABLES
 from starmart.sources.tables import Sources, parse_day
 from starmart.sources.warehouse import replace_table
@@ -130,7 +130,8 @@ def split_order_lines(src: Sources) -> tuple[DataFrame, DataFrame]:
         .when(F.col("quantity").isNull() | (F.col("quantity") < 1), "missing_quantity")
         .when(F.col("subTotal").isNull() | ~F.col("subTotal").eqNullSafe(expected), "bad_subtotal")
     )
-    marked = j.withColumn("reason", reason).drop("_o")
+    checkpoint_dir(src.spark)
+    marked = j.withColumn("reason", reason).drop("_o").checkpoint()  # both outputs read the judged lines
     clean = marked.where(F.col("reason").isNull()).select(*lines.columns)
     quarantined = marked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason",
                                                                    "copies")

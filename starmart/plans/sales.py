@@ -292,7 +292,7 @@ def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     per_product = lines.groupBy("productID").agg(F.sum("subTotal").cast(MONEY).alias("revenue"))
     ranked = global_running_sum(per_product, [F.col("revenue").desc(), F.col("productID")],
                                 "revenue", position="rank", running="_run")
-    grand_total = per_product.agg(F.sum("revenue")).collect()[0][0]
+    grand_total = ranked.agg(F.max_by("_run", "rank")).collect()[0][0]
     j = ranked.withColumn("_tot", F.lit(grand_total).cast("decimal(38,2)"))
     share = F.col("_run").cast("double") / F.col("_tot").cast("double")
     before = (F.col("_run") - F.col("revenue")).cast("double") / F.col("_tot").cast("double")

@@ -145,7 +145,7 @@ def star_query(
     fact: DataFrame,
     dimensions: dict[str, tuple[DataFrame, str]],
     by: list[str],
-    measures: dict[str, Column],
+    measures: dict[str, Column | tuple[str, str, str]],
     where: Column | None = None,
 ) -> DataFrame:
     """Aggregate the fact by dimension attributes.
@@ -156,13 +156,24 @@ def star_query(
     ``by`` and ``where`` may name any attribute.  One that several dimensions
     have is written with its dimension, which is the fact key without ``_sk``:
     ``customer.city`` becomes the result column ``customer_city``.
+
+    A measure given as (``sum``, ``count``, ``min`` or ``max``, fact column, type)
+    is taken per surrogate key first, so that only one row per key meets the
+    dimensions; ``where`` can then name attributes and columns of ``by`` only.
+    Measures given as columns are taken over the joined fact rows.
     """
     rows = fact
+    if partial := all(isinstance(m, tuple) for m in measures.values()):
+        keys = [*dimensions, *(c for c in by if c in fact.columns and c not in dimensions)]
+        rows = fact.groupBy(*keys).agg(*[getattr(F, kind)(column).alias(f"_m_{n}") for n, (kind, column, _) in measures.items()])
     for fact_key, (dim, dim_key) in dimensions.items():
         key = "_k_" + fact_key
         d = dim.withColumnRenamed(dim_key, key).alias(fact_key.removesuffix("_sk"))
         rows = rows.join(d, F.col(fact_key) == F.col(key), "left")
     if where is not None:
         rows = rows.where(where)
-    return rows.groupBy(*[F.col(c).alias(c.replace(".", "_")) for c in by]).agg(
-        *[m.alias(n) for n, m in measures.items()])
+    if partial:
+        taken = [getattr(F, "sum" if kind == "count" else kind)(f"_m_{n}").cast(dtype).alias(n) for n, (kind, _, dtype) in measures.items()]
+    else:
+        taken = [m.alias(n) for n, m in measures.items()]
+    return rows.groupBy(*[F.col(c).alias(c.replace(".", "_")) for c in by]).agg(*taken)

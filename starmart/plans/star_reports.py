@@ -43,13 +43,16 @@ GROUP BY 1, 2
 """
 
 
+#: Revenue, units and fact rows.
+SALES_MEASURES = {"revenue": ("sum", "sub_total", MONEY), "units": ("sum", "quantity", "bigint"), "line_rows": ("count", "*", "bigint")}
+
+
 def country_month_revenue(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Revenue, units and fact rows per customer country and ``yyyyMM`` of the fact."""
     fact = fact.withColumn("year_month", (F.col("date_key") / 100).cast("int"))
     return star_query(
         fact, {"customer_sk": (dim_customer, "customer_sk")}, ["country", "year_month"],
-        {"revenue": F.sum("sub_total").cast(MONEY), "units": F.sum("quantity").cast("long"),
-         "line_rows": F.count(F.lit(1))},
+        SALES_MEASURES,
     )
 
 
@@ -85,7 +88,8 @@ def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Rollup of the fact over (parent category, category) with ``level`` 2, 1, 0."""
-    fact = fact.where(F.col("product_sk").isNotNull())
+    fact = fact.where(F.col("product_sk").isNotNull()).groupBy("product_sk").agg(
+        F.sum("sub_total").alias("sub_total"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("line_rows"))
     prod = dim_product.select(
         F.col("product_sk").alias("_sk"), "parent_category_name", "category_name")
     j = fact.join(prod, fact["product_sk"] == prod["_sk"], "inner")
@@ -93,7 +97,7 @@ def category_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
         F.grouping_id().alias("_gid"),
         F.sum("sub_total").cast(MONEY).alias("revenue"),
         F.sum("quantity").cast("long").alias("units"),
-        F.count(F.lit(1)).alias("line_rows"),
+        F.sum("line_rows").alias("line_rows"),
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0).cast("int")
     return g.select(level.alias("level"), "parent_category_name", "category_name", "revenue",
@@ -275,7 +279,10 @@ def sales_cube_country_line_day(spark: SparkSession, source_dir: str) -> DataFra
                    "left")
          .join(prod, (rows["productID"] == prod["_p_id"]) & (rows["orderDate"] == prod["_p_day"]),
                "left"))
-    g = x.cube("country", "product_line", F.col("orderDate").alias("order_date")).agg(
+    # The cube copies its rows for every grouping set: it gets sums, not order lines.
+    sums = x.groupBy("country", "product_line", F.col("orderDate").alias("order_date")).agg(
+        F.sum("subTotal").alias("subTotal"), F.sum("quantity").alias("quantity"))
+    g = sums.cube("country", "product_line", "order_date").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
         F.sum("subTotal").cast(MONEY).alias("revenue"),
         F.sum("quantity").cast("long").alias("units"))
@@ -486,8 +493,7 @@ def revenue_by_staff_position(spark: SparkSession, source_dir: str) -> DataFrame
     return star_query(
         star.fact(keys=("employee",)), {"employee_sk": (star.dimension("employee"), "employee_sk")},
         ["position"],
-        {"revenue": F.sum("sub_total").cast(MONEY), "units": F.sum("quantity").cast("long"),
-         "line_rows": F.count(F.lit(1))},
+        SALES_MEASURES,
     )
 
 

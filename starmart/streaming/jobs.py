@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators.ordering import global_running_max_before
 from starmart.plans import pipeline
@@ -59,30 +60,59 @@ def stream_dedup_order_lines(spark: SparkSession, source_dir: str,
                              os.path.join(root, "order_lines"), os.path.join(root, "_checkpoint"))
 
 
-# --- running revenue per shop and day ----------------------------------------------------------
-def branch_daily_revenue(spark: SparkSession, lines_path: str, orders: DataFrame, out: str,
-                         checkpoint: str) -> DataFrame:
-    """Stream of lines joined to static order headers, aggregated per shop and order date.
+# --- totals that follow the stream ------------------------------------------------------------
+def changed_groups(sums: DataFrame, keys: list[str], root: str) -> DataFrame:
+    """Keep the streaming aggregate ``sums`` current in a stored table; return its newest rows.
 
-    Copies of a line are dropped by streaming state first; the aggregate's
-    state lives in the checkpoint, and each micro-batch rewrites the current
-    totals.
+    Each micro-batch writes only the groups that it changed, into its own folder,
+    so a batch that runs again after a failure counts once.  A group's row is the
+    one of its last batch.
+    """
+    spark, out = sums.sparkSession, os.path.join(root, "changed")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        replace_table(batch, os.path.join(out, f"batch={batch_id}"))
+
+    _run(sums.writeStream.outputMode("update").option("checkpointLocation", os.path.join(root, "_checkpoint"))
+         .foreachBatch(publish).trigger(availableNow=True).start())
+    stored = spark.read.schema(T.StructType([*sums.schema.fields, T.StructField("batch", T.LongType())])).parquet(out)
+    values = [c for c in sums.columns if c not in keys]
+    return stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_last")).select(*keys, "_last.*")
+
+
+def order_totals(spark: SparkSession, lines_path: str, orders: DataFrame, root: str) -> DataFrame:
+    """Lines, units and total of every order after all lines on the stream; copies of a line count once.
+
+    An order without lines keeps its stored total.
+    """
+    lines = read_stream(spark, lines_path, "order_detail").dropDuplicates(["orderDetailID"])
+    sums = lines.where("orderID IS NOT NULL").groupBy(F.col("orderID").alias("order_id")).agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").alias("units"), F.sum("subTotal").alias("total"))
+    heads = orders.select(F.col("orderID").alias("order_id"), "totalAmount")
+    found = heads.join(changed_groups(sums, ["order_id"], root), "order_id", "left")
+    total = F.when(F.col("order_lines").isNull(), F.col("totalAmount")).otherwise(F.coalesce("total", F.lit(0)))
+    return found.select("order_id", F.coalesce("order_lines", F.lit(0)).cast("long").alias("order_lines"),
+                        F.coalesce("units", F.lit(0)).cast("long").alias("units"), total.cast("decimal(25,2)").alias("total_amount"))
+
+
+def stream_order_totals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Order totals kept current while the order lines arrive."""
+    src = Sources(spark, source_dir)
+    return order_totals(spark, src.path("order_detail"), src.table("sale_order"), root or work_dir(spark, "stream_order_totals"))
+
+
+def branch_daily_revenue(spark: SparkSession, lines_path: str, orders: DataFrame, root: str) -> DataFrame:
+    """Stream of lines joined to static order headers, summed per shop and order date.
+
+    Copies of a line are dropped by streaming state first.
     """
     lines = read_stream(spark, lines_path, "order_detail").dropDuplicates(["orderDetailID"])
     heads = orders.select(F.col("orderID").alias("_o"), "branchID", "orderDate")
     joined = lines.join(heads, lines["orderID"] == heads["_o"], "inner")
-    agg = joined.groupBy(F.col("branchID").alias("branch_id"),
-                         F.col("orderDate").alias("order_date")).agg(
+    sums = joined.groupBy(F.col("branchID").alias("branch_id"), F.col("orderDate").alias("order_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
         F.sum("subTotal").cast("decimal(30,2)").alias("revenue"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, out)
-
-    q = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(publish).trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.parquet(out)
+    return changed_groups(sums, ["branch_id", "order_date"], root)
 
 
 def stream_branch_daily_revenue(spark: SparkSession, source_dir: str,
@@ -90,9 +120,7 @@ def stream_branch_daily_revenue(spark: SparkSession, source_dir: str,
     """Running revenue per shop and order date from a stream of order lines."""
     src = Sources(spark, source_dir)
     root = root or work_dir(spark, "stream_branch_revenue")
-    return branch_daily_revenue(spark, src.path("order_detail"), src.table("sale_order"),
-                                os.path.join(root, "branch_daily_revenue"),
-                                os.path.join(root, "_checkpoint"))
+    return branch_daily_revenue(spark, src.path("order_detail"), src.table("sale_order"), root)
 
 
 # --- type-2 customers from snapshot batches ------------------------------------------------------
@@ -227,6 +255,14 @@ def stream_late_order_counts(spark: SparkSession, source_dir: str,
 
 STREAM_DEDUP_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_detail"
 
+STREAM_ORDER_TOTALS_SQL = """
+WITH t AS (SELECT orderID, count(*) AS n, sum(quantity) AS units, sum(subTotal) AS total
+           FROM (SELECT DISTINCT * FROM order_detail) GROUP BY orderID)
+SELECT o.orderID AS order_id, coalesce(t.n, 0) AS order_lines, CAST(coalesce(t.units, 0) AS BIGINT) AS units,
+       CAST(CASE WHEN t.orderID IS NULL THEN o.totalAmount ELSE coalesce(t.total, 0) END AS DECIMAL(25,2)) AS total_amount
+FROM sale_order o LEFT JOIN t ON t.orderID = o.orderID
+"""
+
 STREAM_BRANCH_DAILY_REVENUE_SQL = """
 SELECT o.branchID AS branch_id, o.orderDate AS order_date, CAST(count(*) AS BIGINT) AS lines,
        CAST(sum(l.quantity) AS BIGINT) AS units, CAST(sum(l.subTotal) AS DECIMAL(30,2)) AS revenue

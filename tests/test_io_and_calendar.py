@@ -66,6 +66,16 @@ def test_star_query_joins_any_version(spark):
     assert sorted((r.country or "", r.units) for r in out) == [("", 7), ("X", 15)]
 
 
+def test_star_query_sums_before_it_joins(spark):
+    fact = spark.createDataFrame([(1, 10, 5), (1, 1, 5), (2, 5, 6), (None, None, 6)], "customer_sk long, qty int, day int")
+    dim = spark.createDataFrame([(1, "X"), (2, "X")], "customer_sk long, country string")
+    measures = {"units": ("sum", "qty", "bigint"), "n": ("count", "*", "bigint"), "top": ("max", "qty", "int")}
+    out = star_query(fact, {"customer_sk": (dim, "customer_sk")}, ["country", "day"], measures)
+    assert sorted(map(tuple, out.collect()), key=repr) == [("X", 5, 11, 2, 10), ("X", 6, 5, 1, 5), (None, 6, None, 1, None)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.rindex("Aggregate")  # an aggregation lies below the join
+
+
 def test_star_query_filters_on_an_attribute_it_does_not_group_by(spark):
     fact = spark.createDataFrame([(1, 1, 10), (2, 1, 5)], "customer_sk long, branch_sk long, qty int")
     people = spark.createDataFrame([(1, "X", "Rome"), (2, "X", "Oslo")], "customer_sk long, country string, city string")

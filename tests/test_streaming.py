@@ -82,16 +82,31 @@ def test_customer_stream_across_restart_and_redelivery(spark, sf001, tmp_path):
 def test_branch_revenue_state_survives_a_restart(spark, folder, tmp_path):
     src = Sources(spark, folder)
     lines = src.table("order_detail")
-    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     first, second = lines.randomSplit([0.6, 0.4], seed=3)
     first.repartition(2).write.parquet(feed)
-    jobs.branch_daily_revenue(spark, feed, src.table("sale_order"), out, ckpt)
+    jobs.branch_daily_revenue(spark, feed, src.table("sale_order"), out)
     # the second delivery repeats part of the first one, as a re-sent file would
     second.unionByName(first.limit(50)).repartition(2).write.mode("append").parquet(feed)
-    final = jobs.branch_daily_revenue(spark, feed, src.table("sale_order"), out, ckpt)
+    final = jobs.branch_daily_revenue(spark, feed, src.table("sale_order"), out)
     assert_same_rows(final, folder, jobs.STREAM_BRANCH_DAILY_REVENUE_SQL)
 
 
+def test_a_batch_rewrites_only_the_totals_that_it_changes(spark, folder, tmp_path):
+    src = Sources(spark, folder)
+    orders, lines = src.table("sale_order"), src.table("order_detail")
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "totals")
+    held_back = [r[0] for r in lines.where("orderID IS NOT NULL").select("orderID").distinct().orderBy("orderID").limit(4).collect()]
+    late = lines.where(F.col("orderID").isin(held_back) & (F.col("orderDetailID") % 2 == 0))
+    lines.join(late.select("orderDetailID"), "orderDetailID", "left_anti").select(lines.columns).write.parquet(feed)
+    jobs.order_totals(spark, feed, orders, root)
+    late.unionByName(lines.limit(80)).coalesce(1).write.mode("append").parquet(feed)  # with copies from before the restart
+    final = jobs.order_totals(spark, feed, orders, root)
+    assert_same_rows(final, folder, jobs.STREAM_ORDER_TOTALS_SQL)
+    changed = spark.read.parquet(f"{root}/changed/batch=1")
+    assert {r[0] for r in changed.select("order_id").collect()} == {r[0] for r in late.select("orderID").distinct().collect()}
+
+
 def test_streams_do_not_depend_on_the_files(spark, sf001, tmp_path):
     """Days and orders spread over several files, out of order, with a restart within a day."""
     src = Sources(spark, sf001)
