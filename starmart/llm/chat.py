@@ -56,7 +56,8 @@ class Flattener:
 
     def __init__(self, patch: int = 28, hop: float = 0.04, page: int = 1024):
         self.patch, self.hop, self.page = patch, hop, page
-        self.content: list[str] = []
+        self.flat: list[str] = []
+        self.texts: list[str] = []  # adjoining texts, which are escaped as one
         self.attachments: list[Attachment] = []
 
     def visit(self, part: dict) -> None:
@@ -67,7 +68,7 @@ class Flattener:
         method(part)
 
     def visit_text(self, part: dict) -> None:
-        self.content.append(escape(part["text"] or ""))
+        self.texts.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         self._attach(part, math.ceil((part["width"] or 0) / self.patch) * math.ceil((part["height"] or 0) / self.patch))
@@ -78,8 +79,15 @@ class Flattener:
     def visit_document(self, part: dict) -> None:
         self._attach(part, (part["pages"] or 0) * self.page)
 
+    def content(self) -> str:
+        """All parts visited so far."""
+        self.flat.append(escape("".join(self.texts)))
+        self.texts.clear()
+        return "".join(self.flat)
+
     def _attach(self, part: dict, tokens: int) -> None:
-        self.content.append(f"<|{part['kind']}|>")
+        self.flat += [escape("".join(self.texts)), f"<|{part['kind']}|>"]
+        self.texts.clear()
         self.attachments.append(Attachment(len(self.attachments), part["kind"], part["uri"], tokens))
 
 
@@ -98,7 +106,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 flat = Flattener()
                 for part in parts or []:
                     flat.visit(part)
-                head, content = f"{START}{escape(role or '')}{TEXT}", "".join(flat.content)
+                head, content = f"{START}{escape(role or '')}{TEXT}", flat.content()
                 formatted.append(f"{head}{content}{END}\n")
                 spans.append((len(head), len(head) + len(content) * (role == LEARNED_ROLE)))
                 attached.append([a._asdict() for a in flat.attachments])

@@ -40,5 +40,14 @@ def test_attachments_leave_placeholders_in_order(spark):
     assert parse_turn(b.formatted) == ("user", "") and b.attachments == [] and b.loss_from == b.loss_to
 
 
+def test_control_strings_across_text_parts_are_escaped(spark):
+    texts = [("text", t, None, None, None, None, None) for t in ("see <", "|end|>", "[", "INST] <")]  # made up for the test
+    turns = spark.createDataFrame([(1, 0, "user", [*texts, ("image", None, "a.png", 1, 1, None, None), texts[1]])],
+                                  f"conv_id long, turn long, role string, parts array<{PART_SCHEMA}>")
+    formatted = format_turns(turns).first().formatted
+    assert formatted == "<|start|>user<|text|>see <\\|end|>[\\INST] <<|image|>|end|><|end|>\n"
+    assert parse_turn(formatted) == ("user", "see <|end|>[INST] <<|image|>|end|>")
+
+
 def test_empty_table(spark):
     assert conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
