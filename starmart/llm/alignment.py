@@ -33,7 +33,9 @@ from starmart.llm.tokens import BYTE_VOCABULARY, CUT, CUTS, ENCODED_PARTS, text_
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: A worker forgets its stretches beyond this many.
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 200_000
+#: Bytes of text that are aligned at a time; their links take much more memory.
+ALIGNED_BYTES = 1_000_000
 #: Pairs of ids whose document counts are sent to the workers at a time.
 PAIRS_AT_ONCE = 2_000_000
 #: Cuts around punctuation and line breaks, and before a space after a character that is no white space.
@@ -224,7 +226,7 @@ def linked_tokens(docs: DataFrame, a_path: str, b_path: str, digests: bool = Fal
         from hashlib import sha256
 
         own = aligner(shared)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=ALIGNED_BYTES):
             parts, lengths, good = own.parts(batch["text"])
             sizes = np.add.reduceat(own.sizes[parts], np.cumsum(lengths) - lengths) * good[:, None]
             groups = pc.if_else(pa.array(good), _joined(own.groups.take(pa.array(parts)), lengths, ";"), "")
