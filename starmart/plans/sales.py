@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.history import day_index
 from starmart.operators.keys import number_rows
 from starmart.operators.ordering import global_running_sum
-from starmart.session import checkpoint_dir
+from starmart.session import checkpoint_dir, work_dir
 from starmart.sources.tables import Sources
+from starmart.sources.warehouse import replace_table
 
 MONEY = "decimal(30,2)"
 
@@ -525,3 +527,64 @@ PREVIEW_FIRST_ORDERS_SQL = "SELECT * FROM sale_order ORDER BY orderID LIMIT 20"
 def preview_first_orders(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` order headers in key order (a top-n, so only n rows move)."""
     return Sources(spark, source_dir).table("sale_order").orderBy("orderID").limit(n)
+
+
+PRICE_PERIOD_SALES_SQL = """
+WITH day AS (SELECT d, row_number() OVER (ORDER BY d) AS i FROM (SELECT DISTINCT snapshotDate AS d FROM product)),
+p AS (SELECT DISTINCT productID, sellingPrice, d, i FROM product JOIN day ON d = snapshotDate),
+s AS (SELECT *, coalesce(i - 1 = lag(i) OVER w AND sellingPrice IS NOT DISTINCT FROM lag(sellingPrice) OVER w, false) AS goes_on
+      FROM p WINDOW w AS (PARTITION BY productID ORDER BY i)),
+n AS (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY productID ORDER BY i) AS period FROM s),
+line AS (SELECT o.orderDate AS d, l.productID, l.quantity, l.subTotal
+         FROM (SELECT DISTINCT * FROM order_detail) l JOIN sale_order o ON o.orderID = l.orderID),
+sold AS (SELECT d, productID, sum(quantity) AS units, sum(subTotal) AS revenue FROM line GROUP BY 1, 2),
+total AS (SELECT d, sum(quantity) AS all_units FROM line GROUP BY 1),
+f AS (SELECT n.productID, period, min(n.d) AS first_day, max(n.d) AS last_day, any_value(sellingPrice) AS price, count(*) AS days,
+             coalesce(sum(units), 0) AS units, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(all_units), 0) AS all_units
+      FROM n LEFT JOIN sold ON sold.productID = n.productID AND sold.d = n.d LEFT JOIN total ON total.d = n.d GROUP BY 1, 2),
+r AS (SELECT *, CASE WHEN all_units <> 0 THEN CAST(units AS DOUBLE) / CAST(all_units AS DOUBLE) END AS share FROM f)
+SELECT productID AS product_id, first_day, last_day, price AS selling_price, CAST(days AS INTEGER) AS days, CAST(units AS BIGINT) AS units,
+       CAST(revenue AS DECIMAL(30,2)) AS revenue, share AS unit_share,
+       CAST(price AS DOUBLE) / nullif(CAST(lag(price) OVER w AS DOUBLE), 0) AS price_ratio, share / nullif(lag(share) OVER w, 0) AS share_ratio
+FROM r WINDOW w AS (PARTITION BY productID ORDER BY first_day)
+"""
+
+
+def price_period_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each product sold in every period in which it kept its price, and against the period before.
+
+    Lines are summed per product and day first, so a best-seller meets the
+    periods as a few rows.
+    """
+    src = Sources(spark, source_dir)
+    days = src.landing_days("product")
+    index = day_index(spark, days).withColumnRenamed("snapshotDate", "day")
+    prices = src.snapshot("product").select("productID", "sellingPrice", F.col("snapshotDate").alias("day")).distinct()
+    prices = prices.join(F.broadcast(index), "day")  # one row per landing day
+    by_day = Window.partitionBy("productID").orderBy("_day_i")
+    goes_on = (F.lag("_day_i").over(by_day) == F.col("_day_i") - 1) & F.lag("sellingPrice").over(by_day).eqNullSafe(F.col("sellingPrice"))
+    begins = prices.withColumn("_begins", F.when(goes_on, 0).otherwise(1))
+    periods = begins.withColumn("_period", F.sum("_begins").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+
+    orders = src.table("sale_order").where(F.col("orderDate").isin(days)).select("orderID", F.col("orderDate").alias("day"))
+    sold = distinct_lines(src).join(orders, "orderID").groupBy("day", "productID").agg(
+        F.sum("quantity").alias("units"), F.sum("subTotal").alias("revenue"))
+    sold = materialised(sold, "product-days")
+    totals = sold.groupBy("day").agg(F.sum("units").alias("all_units"))
+    found = periods.join(sold, ["day", "productID"], "left").join(F.broadcast(totals), "day", "left").groupBy("productID", "_period").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.first("sellingPrice").alias("selling_price"),
+        F.count(F.lit(1)).cast("int").alias("days"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"), F.coalesce(F.sum("all_units"), F.lit(0)).alias("all_units"))
+    found = found.withColumn("unit_share", F.try_divide(F.col("units").cast("double"), F.col("all_units").cast("double")))
+    before = Window.partitionBy("productID").orderBy("first_day")
+    price, share = F.col("selling_price").cast("double"), F.col("unit_share")
+    return found.select(
+        F.col("productID").alias("product_id"), "first_day", "last_day", "selling_price", "days", "units", "revenue", "unit_share",
+        F.try_divide(price, F.lag(price).over(before)).alias("price_ratio"), F.try_divide(share, F.lag(share).over(before)).alias("share_ratio"))
+
+
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once in the shared folder and read back, for results that several steps read."""
+    path = work_dir(df.sparkSession, name)
+    replace_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

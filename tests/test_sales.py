@@ -18,6 +18,7 @@ CASES = [
     ("discount_band_revenue", sales.discount_band_revenue, sales.DISCOUNT_BAND_REVENUE_SQL),
     ("product_abc_classes", sales.product_abc_classes, sales.PRODUCT_ABC_CLASSES_SQL),
     ("product_price_history", sales.product_price_history, sales.PRODUCT_PRICE_HISTORY_SQL),
+    ("price_period_sales", sales.price_period_sales, sales.PRICE_PERIOD_SALES_SQL),
     ("seller_ranking_per_branch", sales.seller_ranking_per_branch,
      sales.SELLER_RANKING_PER_BRANCH_SQL),
     ("customer_lifetime_value", sales.customer_lifetime_value, sales.CUSTOMER_LIFETIME_VALUE_SQL),
