@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.calendar import gen_calendar, load_calendar_csv
 from starmart.plans.star import star_query
-from starmart.sources.files import read_csv_by_position
+from starmart.sources.files import load_lookup_files, read_csv_by_position
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.sources.warehouse import read_latest_version, write_new_version
 
@@ -66,6 +66,21 @@ def test_star_query_joins_any_version(spark):
     assert sorted((r.country or "", r.units) for r in out) == [("", 7), ("X", 15)]
 
 
+def test_lookup_files_replace_rows_and_keep_text_exact(spark, tmp_path):
+    # Made-up colours with quotes, line breaks and blanks in their names.
+    first = '"No","Name","RGB","Hex"\nC1," a ""b"", c\r\nd ",1;2;3,00012\nC2,old,x,y\n'
+    (tmp_path / "a.csv").write_bytes(first.encode())
+    (tmp_path / "b.csv").write_text("No,Name,RGB,Hex\nC2,,new,\nC3,  ,\"\",0\n")
+    tables = str(tmp_path / "tables")
+    load_lookup_files(spark, {"color": str(tmp_path / "a.csv")}, tables)
+    for _ in range(2):
+        rows = load_lookup_files(spark, {"color": str(tmp_path / "b.csv")}, tables).collect()
+        got = {(r.row_key, r.column_name): r.value for r in rows}
+        assert len(rows) == 9 and got["C1", "colorName"] == ' a "b", c\r\nd ' and got["C1", "hexCode"] == "00012"
+        assert [got["C2", c] for c in ("colorName", "rgbCode", "hexCode")] == [None, "new", None]
+        assert got["C3", "colorName"] == "  " and got["C3", "rgbCode"] is None
+
+
 def test_star_query_sums_before_it_joins(spark):
     fact = spark.createDataFrame([(1, 10, 5), (1, 1, 5), (2, 5, 6), (None, None, 6)], "customer_sk long, qty int, day int")
     dim = spark.createDataFrame([(1, "X"), (2, "X")], "customer_sk long, country string")
