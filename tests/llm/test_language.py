@@ -1,6 +1,8 @@
 import math
+import re
+from collections import Counter
 
-from starmart.llm.language import cuts, document_languages, forward, identify
+from starmart.llm.language import cuts, document_languages, forward, identify, learn_pieces, vocabulary
 from starmart.llm.tokens import vocabulary_path
 from tests.conftest import data_dir
 
@@ -20,6 +22,22 @@ def test_forward_sums_all_segmentations():
         assert math.isclose(forward(cuts(word, pieces), len(word), p)[-1], plain_sum(word, pieces, p))
 
 
+def test_scores_equal_summing_every_segmentation(spark):
+    # Made up for the test: two tiny languages with shared words.
+    known = {"en": "the cat and the other dog sat there", "fr": "le chat et le chien sont sur le tapis"}
+    texts = ["the chat", "le dog", "sur there", "Cat, cat!", "tapis"]
+    path = vocabulary_path("piece_bpe_32k.model")
+    pieces = vocabulary(path)
+    models = {lang: learn_pieces(Counter(text.split()), pieces) for lang, text in known.items()}
+    labelled = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(known.items())], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in identify(docs, labelled, path).collect():
+        words = re.findall(r"[a-z]+", texts[r.doc_id].lower())
+        likely = {lang: math.prod(plain_sum("▁" + w, pieces, p) for w in words) / 2 for lang, p in models.items()}
+        best = max(likely, key=likely.get)
+        assert r.lang_pred == best and math.isclose(r.score, likely[best] / sum(likely.values()), rel_tol=1e-6)
+
+
 def test_held_out_documents_get_their_language(spark):
     folder = data_dir("sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}

@@ -2,6 +2,7 @@ import random
 import zlib
 
 import pytest
+import xxhash
 
 from starmart.llm.shards import shard_documents, write_shards
 
@@ -34,6 +35,36 @@ def test_shards_are_balanced_gapless_and_keep_copies(spark, shards):
     assert all(len(h) == 1 for h in homes.values())
 
 
+def plain_shards(texts, shards):
+    """Documents in order of their text's hash, put one by one where their middle byte falls."""
+    def key(text):
+        return int.from_bytes(xxhash.xxh64(text.encode(), seed=42).digest(), "big", signed=True)
+
+    rows = sorted((key(t or ""), i * 7 - 50, len((t or "").encode()) + 1) for i, t in enumerate(texts))
+    total, stops = sum(r[2] for r in rows), []
+    for r in rows:
+        stops.append((stops[-1] if stops else 0) + r[2])
+    cuts = []
+    for k in range(1, shards):
+        target = total * k / shards
+        cut = next((n for n, r in enumerate(rows) if stops[n] - r[2] / 2 >= target), len(rows))
+        if cut < len(rows):
+            same = [n for n, r in enumerate(rows) if r[0] == rows[cut][0]]
+            shift, end = min((abs(stops[same[0]] - rows[same[0]][2] - target), same[0]), (abs(stops[same[-1]] - target), same[-1] + 1))
+            cut = end if shift <= 0.01 * total / shards else cut
+        cuts.append(cut)
+    homes = {r[1]: sum(n >= c for c in cuts) for n, r in enumerate(rows)}
+    return {r[1]: (homes[r[1]], n - ([0] + cuts)[homes[r[1]]]) for n, r in enumerate(rows)}
+
+
+@pytest.mark.parametrize("shards", [1, 3, 8])
+def test_equals_placing_documents_one_by_one(spark, shards):
+    rng = random.Random(shards)
+    texts = [*made_up_texts(rng)[:400], *(["many copies"] * rng.randrange(10, 300)), "", None]
+    got = {r.doc_id: (r.shard, r.slot) for r in shard_documents(frame(spark, texts), shards).collect()}
+    assert got == plain_shards(texts, shards)
+
+
 def test_a_text_with_too_many_copies_is_split(spark):
     texts = ["one text"] * 900 + [f"t{i}" for i in range(900)]
     rows = shard_documents(frame(spark, texts)).collect()
