@@ -12,7 +12,6 @@ last day changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from starmart.operators.merge import scd1_merge, scd2_changes
 from starmart.plans.dimensions import SOURCE_OF, SPECS, flattened_snapshot
 from starmart.plans.quality_checks import SnapshotError, require_valid_snapshot, require_valid_snapshots
 from starmart.plans.star import build_fact, build_fact_history
+from starmart.session import run_concurrently
 from starmart.sources.catalog import register_day
 from starmart.sources.schemas import LOOKUP_TABLES, SNAPSHOT_TABLES
 from starmart.sources.tables import Sources, parse_day
@@ -37,22 +37,6 @@ class LoadOrderError(ValueError):
     """A day earlier than the warehouse's loaded state was requested."""
 
 
-def run_concurrently(task, items, workers: int = 5) -> None:
-    """Run independent Spark jobs side by side from driver threads.
-
-    Spark schedules jobs submitted from several threads at once, so the
-    independent tables of one day share the cluster instead of queueing.
-    The first failure is raised after all tasks have ended.
-    """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
-        futures = [pool.submit(task, item) for item in items]
-        errors = [f.exception() for f in futures]
-    for e in errors:
-        if e is not None:
-            raise e
-
-
 # --- raw layer ---------------------------------------------------------------
 def ingest_master_snapshots(src: Sources, wh: Warehouse, day, count: bool = True) -> dict[str, int]:
     """Land the day's rows of the five snapshot tables and the five lookups whole.

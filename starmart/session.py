@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +75,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, beside the session's checkpoints."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "starmart", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_concurrently(task, items, workers: int = 5) -> None:
+    """Run independent Spark jobs side by side from driver threads.
+
+    Spark schedules jobs submitted from several threads at once, so the
+    independent tables of one day share the cluster instead of queueing.
+    The first failure is raised after all tasks have ended.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        futures = [pool.submit(task, item) for item in items]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.columns import OPEN_END
+from starmart.session import run_concurrently
 from starmart.sources.schemas import STAR_SCHEMAS
 from starmart.sources.tables import Sources
 
@@ -126,11 +127,12 @@ class Warehouse:
 
     def mark_all(self, days: dict[dt.date, tuple[dict[str, int], str | None]], undone: bool = False, log: str = "load_log") -> None:
         """Record several days at once, as loaded or as undone."""
-        rows = self.spark.createDataFrame(
-            [(day, dict(keys), digest, undone) for day, (keys, digest) in days.items()],
-            "load_day date, highest_keys map<string,bigint>, orders_digest string, undone boolean",
-        ).withColumn("loaded_at", F.current_timestamp())
-        rows.select(LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.control_path(log))
+        entries = [F.struct(
+            F.lit(day).alias("load_day"), F.current_timestamp().alias("loaded_at"),
+            F.map_from_arrays(F.array(*map(F.lit, keys)).cast("array<string>"), F.array(*map(F.lit, keys.values())).cast("array<bigint>")).alias("highest_keys"),
+            F.lit(digest).cast("string").alias("orders_digest"), F.lit(undone).alias("undone")) for day, (keys, digest) in days.items()]
+        rows = self.spark.range(1, numPartitions=1).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+        rows.write.mode("append").parquet(self.control_path(log))
 
     def highest_keys_after(self, day: dt.date | None, log: str = "load_log") -> dict[str, int]:
         """Highest surrogate keys recorded when ``day`` was last loaded (empty if unknown)."""
@@ -178,15 +180,15 @@ class Warehouse:
     def write_dim_day(self, name: str, day: dt.date, new_versions: DataFrame, ended: DataFrame) -> None:
         """Write what a day changed: the versions that it began, and the keys of those that it ended."""
         cols = STAR_SCHEMAS[name].fieldNames()
-        replace_partition(ended.select(cols[0]), self.star_path(name, "closings"), "expiration_date", day)
-        replace_partition(new_versions.select(cols[:-3]), self.star_path(name, "versions"), "effective_date", day)
+        run_concurrently(lambda part: replace_partition(part[0], self.star_path(name, part[1]), part[2], day), [
+            (ended.select(cols[0]), "closings", "expiration_date"), (new_versions.select(cols[:-3]), "versions", "effective_date")])
 
     def write_dim_history(self, name: str, history: DataFrame) -> None:
         """Write all versions of a dimension at once, into the partitions that daily loads would have written."""
         cols = STAR_SCHEMAS[name].fieldNames()
-        replace_partitions(history.select(cols[:-2]), self.star_path(name, "versions"), "effective_date")
-        replace_partitions(history.where("current_flag = 0").select(cols[0], "expiration_date"),
-                           self.star_path(name, "closings"), "expiration_date")
+        ended = history.where("current_flag = 0").select(cols[0], "expiration_date")
+        run_concurrently(lambda part: replace_partitions(part[0], self.star_path(name, part[1]), part[2]), [
+            (history.select(cols[:-2]), "versions", "effective_date"), (ended, "closings", "expiration_date")])
 
     def rewrite_versions(self, name: str, versions: DataFrame) -> None:
         """Replace the stored versions of all days that occur in ``versions``, which may come from this table."""
