@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import date_key
 from starmart.operators.keys import lookup_surrogate_key
 from starmart.sources.schemas import FACT_COLUMNS
+from starmart.sources.tables import distinct_by
 
 
 LINE_COLUMNS = ("productID", "quantity", "discount", "unitPrice", "subTotal", "orderDetailID")
@@ -22,20 +23,11 @@ LINE_COLUMNS = ("productID", "quantity", "discount", "unitPrice", "subTotal", "o
 def order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders with their distinct lines; an order without lines stays as one row.
 
-    Written as an inner join plus the orders without any line (a left anti
-    join on the lines' distinct order ids) rather than one left outer join:
-    adaptive execution can split a skewed key on either side of an inner
-    join, but never on the non-preserved side of an outer join, so an order
-    holding a large share of all lines still spreads over many tasks.
+    Lines are shuffled once, by their order, both to find copies and to join them.
     """
-    line_cols = lines.select(F.col("orderID").alias("_line_order"), *LINE_COLUMNS).distinct()
-    matched = orders.join(line_cols, orders["orderID"] == line_cols["_line_order"], "inner")
-    with_lines = line_cols.select("_line_order").distinct()
-    lineless = orders.join(with_lines, orders["orderID"] == with_lines["_line_order"],
-                           "left_anti")
-    empty = [F.lit(None).cast(line_cols.schema[c].dataType).alias(c)
-             for c in ("_line_order", *LINE_COLUMNS)]
-    return matched.unionByName(lineless.select(*orders.columns, *empty))
+    own = distinct_by(lines.where(F.col("orderID").isNotNull()), "orderID").select(
+        F.col("orderID").alias("_line_order"), *LINE_COLUMNS)
+    return orders.join(own, orders["orderID"] == own["_line_order"], "left")
 
 
 def build_fact(
@@ -47,17 +39,18 @@ def build_fact(
     product: DataFrame,
     promotion: DataFrame,
 ) -> DataFrame:
-    """Fact rows of ``orders``; each dimension frame has one row per natural key."""
-    rows = order_lines(orders, lines)
-    lookups = [
-        ("customerID", customer, "customer_id", "customer_sk"),
-        ("employeeID", employee, "employee_id", "employee_sk"),
+    """Fact rows of ``orders``; each dimension frame has one row per natural key.
+
+    Orders get their keys before they meet their lines, of which there are more.
+    """
+    for fact_key, dim, key, sk in [
         ("branchID", branch, "branch_id", "branch_sk"),
-        ("productID", product, "product_id", "product_sk"),
         ("promotionID", promotion, "promotion_id", "promotion_sk"),
-    ]
-    for fact_key, dim, key, sk in lookups:
-        rows = lookup_surrogate_key(rows, fact_key, dim, key, sk)
+        ("employeeID", employee, "employee_id", "employee_sk"),
+        ("customerID", customer, "customer_id", "customer_sk"),
+    ]:
+        orders = lookup_surrogate_key(orders, fact_key, dim, key, sk)
+    rows = lookup_surrogate_key(order_lines(orders, lines), "productID", product, "product_id", "product_sk")
     return rows.select(
         date_key("orderDate").alias("date_key"),
         "employee_sk", "customer_sk", "product_sk", "branch_sk", "promotion_sk",
@@ -108,29 +101,28 @@ def build_fact_history(
     load of its ``orderDate``; ``promotion_states`` holds the type-1 table
     after each load day (``load_date``, ``promotion_id``, ``promotion_sk``).
     Orders must be dated on load days.  A dimension given as ``None`` is not
-    looked up and its key column is NULL.
+    looked up and its key column is NULL.  Orders get their keys before they
+    meet their lines, of which there are more.
     """
-    rows = order_lines(orders, lines)
-    for fact_key, dim, key, sk in [
-        ("customerID", customer, "customer_id", "customer_sk"),
-        ("employeeID", employee, "employee_id", "employee_sk"),
-        ("branchID", branch, "branch_id", "branch_sk"),
-        ("productID", product, "product_id", "product_sk"),
-    ]:
+    def with_version(rows: DataFrame, fact_key: str, dim: DataFrame | None, key: str, sk: str) -> DataFrame:
         if dim is None:
-            rows = rows.withColumn(sk, F.lit(None).cast("long"))
-        else:
-            rows = versions_as_of(rows, fact_key, "orderDate", dim, key, sk)
+            return rows.withColumn(sk, F.lit(None).cast("long"))
+        return versions_as_of(rows, fact_key, "orderDate", dim, key, sk)
+
     if promotion_states is None:
-        rows = rows.withColumn("promotion_sk", F.lit(None).cast("long"))
+        orders = orders.withColumn("promotion_sk", F.lit(None).cast("long"))
     else:
         promo = promotion_states.select(
             F.col("load_date").alias("_p_day"), F.col("promotion_id").alias("_p_key"),
             "promotion_sk")
-        rows = rows.join(
+        orders = orders.join(
             promo,
-            (rows["promotionID"] == promo["_p_key"]) & (rows["orderDate"] == promo["_p_day"]),
+            (orders["promotionID"] == promo["_p_key"]) & (orders["orderDate"] == promo["_p_day"]),
             "left").drop("_p_day", "_p_key")
+    orders = with_version(orders, "branchID", branch, "branch_id", "branch_sk")
+    orders = with_version(orders, "employeeID", employee, "employee_id", "employee_sk")
+    orders = with_version(orders, "customerID", customer, "customer_id", "customer_sk")
+    rows = with_version(order_lines(orders, lines), "productID", product, "product_id", "product_sk")
     return rows.select(
         date_key("orderDate").alias("date_key"),
         "employee_sk", "customer_sk", "product_sk", "branch_sk", "promotion_sk",
