@@ -63,18 +63,20 @@ SOURCE_OF = {
 }
 
 
-def city_country(src: Sources) -> DataFrame:
-    """cityID → city name and country name (NULL country on a broken link)."""
-    city = src.table("city").select("cityID", "city", "countryID")
+def with_city_country(rows: DataFrame, city_id: str, src: Sources) -> DataFrame:
+    """``rows`` with the names ``city`` and ``country`` of a city id (NULL from a broken link on).
+
+    Each lookup table is joined by itself: Spark knows its size and needn't shuffle the rows.
+    """
+    city = src.table("city").select(F.col("cityID").alias("_city_id"), "city", F.col("countryID").alias("_country_id"))
     country = src.table("country").select(F.col("countryID").alias("_cid"), "country")
-    return city.join(country, city["countryID"] == country["_cid"], "left").select(
-        "cityID", "city", "country")
+    return rows.join(city, F.col(city_id) == F.col("_city_id"), "left").join(
+        country, F.col("_country_id") == F.col("_cid"), "left").drop("_city_id", "_country_id", "_cid")
 
 
 def flatten_customer(shopper: DataFrame, src: Sources) -> DataFrame:
     """Shopper rows → customer dimension attributes (keeps ``snapshotDate``)."""
-    geo = city_country(src).withColumnRenamed("cityID", "_city_id")
-    return shopper.join(geo, shopper["cityID"] == geo["_city_id"], "left").select(
+    return with_city_country(shopper, "cityID", src).select(
         F.col("customerID").alias("customer_id"),
         full_name("firstName", "lastName").alias("fullname"),
         "phone", "email", "city", "country", "snapshotDate",
@@ -108,11 +110,7 @@ def flatten_branch(branch: DataFrame, src: Sources) -> DataFrame:
     address = src.table("address").select(
         F.col("addressID").alias("_aid"), "address", "district",
         F.col("postalCode").alias("postal_code"), F.col("cityID").alias("_acity"))
-    geo = city_country(src).withColumnRenamed("cityID", "_city_id")
-    joined = (
-        branch.join(address, branch["addressID"] == address["_aid"], "left")
-        .join(geo, F.col("_acity") == geo["_city_id"], "left")
-    )
+    joined = with_city_country(branch.join(address, branch["addressID"] == address["_aid"], "left"), "_acity", src)
     return joined.select(
         F.col("branchID").alias("branch_id"), "phone", "email",
         F.col("branchName").alias("branch_name"),

@@ -20,8 +20,9 @@ from starmart.plans.dimension_sql import (
     EMPLOYEE_FLAT_SQL,
     PRODUCT_FLAT_SQL,
 )
-from starmart.plans.dimensions import CUSTOMER, SOURCE_OF, SPECS, city_country, flattened_snapshot
+from starmart.plans.dimensions import CUSTOMER, SOURCE_OF, SPECS, flattened_snapshot, with_city_country
 from starmart.plans.loads import StarHistory, dimension_history
+from starmart.plans.sales import lines_by_order
 from starmart.plans.star import star_query
 from starmart.sources.tables import Sources, parse_day
 
@@ -233,17 +234,14 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --- cubes and rankings over snapshots of the order date -------------------------------------
-def _lines_with_orders(src: Sources) -> DataFrame:
-    lines = src.table("order_detail").distinct().withColumnRenamed("orderID", "_l_order")
-    orders = src.table("sale_order")
-    return lines.join(orders, lines["_l_order"] == orders["orderID"], "inner")
+def _lines_with_orders(src: Sources, orders: DataFrame) -> DataFrame:
+    return lines_by_order(src).join(orders, "orderID")
 
 
 def _customer_country_on(src: Sources) -> DataFrame:
     """(customerID, snapshotDate) → country of the customer's city that day."""
     shop = src.table("shopper").select("customerID", "snapshotDate", "cityID").distinct()
-    geo = city_country(src).withColumnRenamed("cityID", "_g_city")
-    return shop.join(geo, shop["cityID"] == geo["_g_city"], "left").select(
+    return with_city_country(shop, "cityID", src).select(
         F.col("customerID").alias("_c_id"), F.col("snapshotDate").alias("_c_day"),
         "cityID", "city", "country")
 
@@ -270,15 +268,13 @@ FROM x GROUP BY CUBE (country, product_line, order_date)
 def sales_cube_country_line_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue cube over customer country, product line and order date."""
     src = Sources(spark, source_dir)
-    rows = _lines_with_orders(src)
-    cc = _customer_country_on(src)
+    orders, cc = src.table("sale_order"), _customer_country_on(src)
+    rows = _lines_with_orders(src, orders.join(
+        cc, (orders["customerID"] == cc["_c_id"]) & (orders["orderDate"] == cc["_c_day"]), "left"))
     prod = src.table("product").select(
         F.col("productID").alias("_p_id"), F.col("snapshotDate").alias("_p_day"),
         F.col("productLine").alias("product_line")).distinct()
-    x = (rows.join(cc, (rows["customerID"] == cc["_c_id"]) & (rows["orderDate"] == cc["_c_day"]),
-                   "left")
-         .join(prod, (rows["productID"] == prod["_p_id"]) & (rows["orderDate"] == prod["_p_day"]),
-               "left"))
+    x = rows.join(prod, (rows["productID"] == prod["_p_id"]) & (rows["orderDate"] == prod["_p_day"]), "left")
     # The cube copies its rows for every grouping set: it gets sums, not order lines.
     sums = x.groupBy("country", "product_line", F.col("orderDate").alias("order_date")).agg(
         F.sum("subTotal").alias("subTotal"), F.sum("quantity").alias("quantity"))
@@ -348,7 +344,9 @@ FROM g
 def product_line_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue per product line with a running total and each day's share."""
     src = Sources(spark, source_dir)
-    rows = _lines_with_orders(src).where(F.col("orderDate").isNotNull())
+    # A product's day has one line, so its sales are summed before they meet it.
+    rows = _lines_with_orders(src, src.table("sale_order").where(F.col("orderDate").isNotNull())).groupBy(
+        "productID", "orderDate").agg(F.sum("subTotal").alias("subTotal"))
     prod = src.table("product").select(
         F.col("productID").alias("_p_id"), F.col("snapshotDate").alias("_p_day"),
         F.col("productLine").alias("product_line")).distinct()

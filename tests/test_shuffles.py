@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import star_reports
+from starmart.plans import sales, star_reports
 from starmart.plans.star import build_fact
 from starmart.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
 from starmart.sources.tables import Sources
@@ -73,6 +73,8 @@ def test_fact_lines_are_shuffled_for_their_order_and_their_product_only(spark, f
 
 @pytest.mark.parametrize("query, most", [
     (star_reports.revenue_by_staff_position, 4),
+    (star_reports.sales_cube_country_line_day, 4),
+    (sales.order_total_mismatches, 1),
 ])
 def test_reports_shuffle_lines_once_before_they_sum_or_join_them(spark, folder, query, most):
     assert shuffles_above(query(spark, folder), LINES) <= most
