@@ -75,6 +75,7 @@ def test_fact_lines_are_shuffled_for_their_order_and_their_product_only(spark, f
     (star_reports.revenue_by_staff_position, 4),
     (star_reports.sales_cube_country_line_day, 4),
     (sales.order_total_mismatches, 1),
+    (star_reports.product_line_running_revenue, 4),
 ])
 def test_reports_shuffle_lines_once_before_they_sum_or_join_them(spark, folder, query, most):
     assert shuffles_above(query(spark, folder), LINES) <= most
