@@ -79,3 +79,8 @@ def test_fact_lines_are_shuffled_for_their_order_and_their_product_only(spark, f
 ])
 def test_reports_shuffle_lines_once_before_they_sum_or_join_them(spark, folder, query, most):
     assert shuffles_above(query(spark, folder), LINES) <= most
+
+
+def test_distinct_lines_join_their_orders_without_another_shuffle(spark, folder):
+    src = Sources(spark, folder)
+    assert shuffles_above(sales.lines_by_order(src).join(src.table("sale_order"), "orderID"), LINES) == 1
