@@ -10,10 +10,10 @@ from starmart.functions.columns import full_name, line_subtotal, row_hash, split
 from starmart.operators.merge import update_from, upsert_by_key
 from starmart.plans.quality_checks import snapshot_key_report
 from starmart.plans.pipeline import run_concurrently
-from starmart.plans.sales import order_line_totals
-from starmart.session import checkpoint_dir, work_dir
+from starmart.plans.sales import materialised, order_line_totals
+from starmart.session import work_dir
 from starmart.sources.schemas import SNAPSHOT_TABLES
-from starmart.sources.tables import Sources, parse_day
+from starmart.sources.tables import Sources, distinct_by, parse_day
 from starmart.sources.warehouse import replace_table
 
 VALIDATE_SNAPSHOT_KEYS_SQL = " UNION ALL ".join(
@@ -80,14 +80,28 @@ def _broken(rows: DataFrame, col: str, parent: DataFrame, parent_col: str, name:
         F.col("broken").cast("long"))
 
 
+def _broken_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Both references of the distinct lines, checked in one pass: lines are counted per product before they meet it."""
+    known = orders.select(F.col("orderID").alias("_o")).where(F.col("_o").isNotNull()).distinct()
+    sold = products.select(F.col("productID").alias("_p")).where(F.col("_p").isNotNull()).distinct()
+    own = distinct_by(lines, "orderID")
+    per_product = own.join(known, own["orderID"] == known["_o"], "left").groupBy("productID").agg(
+        F.count(F.lit(1)).alias("n"), F.count("orderID").alias("orders"), F.count("_o").alias("found"))
+    sums = per_product.join(sold, per_product["productID"] == sold["_p"], "left").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in {
+            "orders": F.col("orders"), "lost_orders": F.col("orders") - F.col("found"),
+            "products": F.when(F.col("productID").isNotNull(), F.col("n")),
+            "lost_products": F.when(F.col("productID").isNotNull() & F.col("_p").isNull(), F.col("n"))}.items()])
+    return sums.selectExpr("stack(2, 'line_order', orders, lost_orders, 'line_product', products, lost_products)"
+                           " AS (check_name, checked, broken)")
+
+
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order and line references that resolve to nothing, per kind of reference."""
     src = Sources(spark, source_dir)
-    lines = src.table("order_detail").distinct()
     orders = src.table("sale_order")
     parts = [
-        _broken(lines, "orderID", orders, "orderID", "line_order"),
-        _broken(lines, "productID", src.table("product"), "productID", "line_product"),
+        _broken_lines(src.table("order_detail"), orders, src.table("product")),
         _broken(orders, "customerID", src.table("shopper"), "customerID", "order_customer"),
         _broken(orders, "employeeID", src.table("employee"), "employeeID", "order_employee"),
         _broken(orders, "branchID", src.table("branch"), "branchID", "order_branch"),
@@ -119,7 +133,7 @@ SELECT orderDetailID, orderID, productID, quantity, discount, unitPrice, subTota
 def split_order_lines(src: Sources) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) distinct order lines; quarantined rows carry a reason and copies."""
     lines = src.table("order_detail")
-    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    counted = lines.repartition("orderID").groupBy(*lines.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
     orders = src.table("sale_order").select(F.col("orderID").alias("_o")).where(
         F.col("_o").isNotNull()).distinct()
     j = counted.join(orders, counted["orderID"] == orders["_o"], "left")
@@ -130,8 +144,7 @@ def split_order_lines(src: Sources) -> tuple[DataFrame, DataFrame]:
         .when(F.col("quantity").isNull() | (F.col("quantity") < 1), "missing_quantity")
         .when(F.col("subTotal").isNull() | ~F.col("subTotal").eqNullSafe(expected), "bad_subtotal")
     )
-    checkpoint_dir(src.spark)
-    marked = j.withColumn("reason", reason).drop("_o").checkpoint()  # both outputs read the judged lines
+    marked = materialised(j.withColumn("reason", reason).drop("_o"), "judged-lines")  # both outputs read them
     clean = marked.where(F.col("reason").isNull()).select(*lines.columns)
     quarantined = marked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason",
                                                                    "copies")

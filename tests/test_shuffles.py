@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import sales, star_reports
+from starmart.plans import quality, sales, star_reports
 from starmart.plans.star import build_fact
 from starmart.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
 from starmart.sources.tables import Sources
@@ -84,3 +84,9 @@ def test_reports_shuffle_lines_once_before_they_sum_or_join_them(spark, folder,
 def test_distinct_lines_join_their_orders_without_another_shuffle(spark, folder):
     src = Sources(spark, folder)
     assert shuffles_above(sales.lines_by_order(src).join(src.table("sale_order"), "orderID"), LINES) == 1
+
+
+def test_judged_lines_are_stored_as_a_table(spark, folder):
+    clean, quarantined = quality.split_order_lines(Sources(spark, folder))
+    assert not any("ExistingRDD" in line for df in (clean, quarantined) for line in plan(df))
+    assert clean.count() + quarantined.count() == 1
