@@ -90,3 +90,9 @@ def test_judged_lines_are_stored_as_a_table(spark, folder):
     clean, quarantined = quality.split_order_lines(Sources(spark, folder))
     assert not any("ExistingRDD" in line for df in (clean, quarantined) for line in plan(df))
     assert clean.count() + quarantined.count() == 1
+
+
+def test_both_references_of_lines_are_checked_in_one_pass(spark, folder):
+    report = quality.referential_integrity_report(spark, folder)
+    assert sum(bool(re.search(LINES, line)) for line in plan(report)) == 1
+    assert {r.check_name: (r.checked, r.broken) for r in report.collect()}["line_product"] == (1, 0)
