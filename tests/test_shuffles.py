@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import quality, sales, star_reports
+from starmart.plans import analytics, quality, sales, star_reports
 from starmart.plans.star import build_fact
 from starmart.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
 from starmart.sources.tables import Sources
@@ -96,3 +96,7 @@ def test_both_references_of_lines_are_checked_in_one_pass(spark, folder):
     report = quality.referential_integrity_report(spark, folder)
     assert sum(bool(re.search(LINES, line)) for line in plan(report)) == 1
     assert {r.check_name: (r.checked, r.broken) for r in report.collect()}["line_product"] == (1, 0)
+
+
+def test_forecasts_are_not_shuffled_once_repeated_for_every_day(spark, folder):
+    assert shuffles_above(analytics.daily_demand_forecast(spark, folder), "Generate explode") == 0
