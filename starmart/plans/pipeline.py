@@ -26,7 +26,7 @@ from starmart.plans.star import build_fact, build_fact_history
 from starmart.session import run_concurrently
 from starmart.sources.catalog import register_day
 from starmart.sources.schemas import LOOKUP_TABLES, SNAPSHOT_TABLES
-from starmart.sources.tables import Sources, parse_day
+from starmart.sources.tables import Sources, distinct_by, parse_day
 from starmart.sources.warehouse import Warehouse, replace_partitions, replace_table
 
 ROW_GROUP_BYTES = 32 * 1024 * 1024
@@ -166,13 +166,15 @@ def orders_digests(orders: DataFrame, lines: DataFrame) -> dict[dt.date, str]:
 
     The hashes of all rows are added up in two halves, so tasks send one row per
     day and equal days give equal digests.  Days without orders have none.
+    Lines meet their orders as hashes, which also show which are copies.
     """
-    def hashed(df: DataFrame, kind: str, columns: list[str]) -> DataFrame:
-        h = F.xxhash64(F.lit(kind), row_hash(sorted(columns)))
-        return df.select("orderDate", F.lit(kind).alias("kind"), F.shiftright(h, 32).alias("high"), h.bitwiseAND(0xFFFFFFFF).alias("low"))
+    def hashed(df: DataFrame, kind: str, key: str) -> DataFrame:
+        return df.select(key, F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), row_hash(sorted(df.columns))).alias("h"))
 
-    own = lines.distinct().join(orders.select(F.col("orderID").alias("_order"), "orderDate"), F.col("orderID") == F.col("_order"))
-    rows = hashed(orders, "order", orders.columns).unionByName(hashed(own, "line", lines.columns))
+    own = distinct_by(hashed(lines.where(F.col("orderID").isNotNull()), "line", "orderID"), "orderID").join(
+        orders.select("orderID", "orderDate"), "orderID").drop("orderID")
+    rows = hashed(orders, "order", "orderDate").unionByName(own).select(
+        "orderDate", "kind", F.shiftright("h", 32).alias("high"), F.col("h").bitwiseAND(0xFFFFFFFF).alias("low"))
     sums = rows.groupBy("orderDate", "kind").agg(F.concat_ws(":", F.count(F.lit(1)), F.sum("high"), F.sum("low")).alias("sums"))
     days: dict[dt.date, str] = {}
     for r in sums.orderBy("orderDate", "kind").collect():  # two rows per day

@@ -45,14 +45,14 @@ def require_valid_snapshots(tables: dict[str, tuple[DataFrame, str]]) -> None:
 
     ``tables`` maps a table name to ``(rows, key column)``.  Rows of one key
     and day conflict when their digests differ, so one aggregation of
-    (count, min digest, max digest) per table, day and key decides it —
+    (min digest, max digest) per table, day and key decides it —
     a single shuffle whatever the number of tables.
     """
     parts = None
     for name, (rows, key) in tables.items():
         part = rows.select(
             F.lit(name).alias("table_name"), F.col("snapshotDate").alias("day"),
-            F.col(key).cast("string").alias("key"), row_hash(rows.columns).alias("digest"))
+            F.col(key).cast("string").alias("key"), F.xxhash64(row_hash(rows.columns)).alias("digest"))
         parts = part if parts is None else parts.unionByName(part)
     per_key = parts.groupBy("table_name", "day", "key").agg(
         F.min("digest").alias("lo"), F.max("digest").alias("hi"))
