@@ -12,6 +12,7 @@ from starmart.plans import analytics, quality, sales, star_reports
 from starmart.plans.star import build_fact
 from starmart.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
 from starmart.sources.tables import Sources
+from starmart.sources.warehouse import dealt_by_date
 
 KEYS = {"orderDate": dt.date(2024, 1, 1), "snapshotDate": dt.date(2024, 1, 1)}
 
@@ -100,3 +101,9 @@ def test_both_references_of_lines_are_checked_in_one_pass(spark, folder):
 
 def test_forecasts_are_not_shuffled_once_repeated_for_every_day(spark, folder):
     assert shuffles_above(analytics.daily_demand_forecast(spark, folder), "Generate explode") == 0
+
+
+def test_facts_of_few_dates_are_written_without_another_shuffle(spark):
+    fact = spark.range(3).selectExpr("id AS date_key", "id AS product_sk", "id AS customer_sk")
+    assert not any("Exchange" in line for line in plan(dealt_by_date(fact, 7)))
+    assert any("Exchange rangepartitioning" in line for line in plan(dealt_by_date(fact, 400)))
