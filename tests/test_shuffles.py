@@ -103,6 +103,12 @@ def test_forecasts_are_not_shuffled_once_repeated_for_every_day(spark, folder):
     assert shuffles_above(analytics.daily_demand_forecast(spark, folder), "Generate explode") == 0
 
 
+def test_lines_of_few_orders_are_found_where_they_are(spark, folder):
+    src = Sources(spark, folder)
+    lines = src.lines_of(src.table("sale_order"))
+    assert shuffles_above(lines, LINES) == 0 and lines.count() == 1
+
+
 def test_facts_of_few_dates_are_written_without_another_shuffle(spark):
     fact = spark.range(3).selectExpr("id AS date_key", "id AS product_sk", "id AS customer_sk")
     assert not any("Exchange" in line for line in plan(dealt_by_date(fact, 7)))
