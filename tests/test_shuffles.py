@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, quality, sales, star_reports
+from starmart.plans import analytics, corrections, marts, quality, sales, star_reports
 from starmart.plans.star import build_fact
 from starmart.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
 from starmart.sources.tables import Sources
@@ -113,3 +113,10 @@ def test_facts_of_few_dates_are_written_without_another_shuffle(spark):
     fact = spark.range(3).selectExpr("id AS date_key", "id AS product_sk", "id AS customer_sk")
     assert not any("Exchange" in line for line in plan(dealt_by_date(fact, 7)))
     assert any("Exchange rangepartitioning" in line for line in plan(dealt_by_date(fact, 400)))
+
+
+def test_the_audit_tells_copies_of_lines_by_a_hash(spark, folder):
+    _, wh = marts.loaded_warehouse(spark, folder, None)
+    audit = corrections.reconcile(Sources(spark, folder), wh, [KEYS["orderDate"]])
+    assert not any("HashAggregate(keys=" in line and "unitPrice" in line for line in plan(audit))
+    assert [(r.source_rows, r.fact_rows, r.passed) for r in audit.collect()] == [(1, 1, True)]
