@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import analytics, corrections, marts, quality, sales, star_reports
+from starmart.plans.calendar import dim_date
 from starmart.plans.star import build_fact
 from starmart.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
+from starmart.sources.catalog import own_databases
 from starmart.sources.tables import Sources
-from starmart.sources.warehouse import dealt_by_date
+from starmart.sources.warehouse import dealt_by_date, replace_table
 
 KEYS = {"orderDate": dt.date(2024, 1, 1), "snapshotDate": dt.date(2024, 1, 1)}
 
@@ -120,3 +122,11 @@ def test_the_audit_tells_copies_of_lines_by_a_hash(spark, folder):
     audit = corrections.reconcile(Sources(spark, folder), wh, [KEYS["orderDate"]])
     assert not any("HashAggregate(keys=" in line and "unitPrice" in line for line in plan(audit))
     assert [(r.source_rows, r.fact_rows, r.passed) for r in audit.collect()] == [(1, 1, True)]
+
+
+def test_only_staff_customers_and_products_shuffle_the_rows_of_the_mart(spark, folder):
+    _, wh = marts.loaded_warehouse(spark, folder, None)
+    replace_table(dim_date(spark, folder), wh.star_path("dim_date"))
+    with own_databases(wh) as (_, star):
+        mart = spark.sql(marts.SALES_MART_SELECT.format(star=star))
+        assert shuffles_above(mart, r"FileScan parquet .*\[.*sub_total#") == 3
