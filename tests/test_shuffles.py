@@ -8,9 +8,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, corrections, marts, quality, sales, star_reports
+from starmart.plans import analytics, corrections, marts, pipeline, quality, sales, star_reports
 from starmart.plans.calendar import dim_date
-from starmart.plans.star import build_fact
+from starmart.plans.star import build_fact, build_fact_history
+from starmart.sources import warehouse
 from starmart.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
 from starmart.sources.catalog import own_databases
 from starmart.sources.tables import Sources
@@ -130,3 +131,18 @@ def test_only_staff_customers_and_products_shuffle_the_rows_of_the_mart(spark, f
     with own_databases(wh) as (_, star):
         mart = spark.sql(marts.SALES_MART_SELECT.format(star=star))
         assert shuffles_above(mart, r"FileScan parquet .*\[.*sub_total#") == 3
+
+
+def test_keys_of_small_dimensions_are_looked_up_where_the_sales_are(spark, folder, monkeypatch):
+    src, wh = marts.loaded_warehouse(spark, folder, None)
+
+    def fact():
+        return build_fact_history(src.table("sale_order"), src.table("order_detail"), *pipeline.all_keys(wh, KEYS["orderDate"]))
+
+    small = fact()
+    assert shuffles_above(small, LINES) == 1
+    monkeypatch.setattr(warehouse, "SENT_VERSIONS", 0)
+    large = fact()
+    assert shuffles_above(large, LINES) == 2
+    assert small.collect() == large.collect() == wh.fact().collect()
+    assert large.select("customer_sk", "employee_sk", "branch_sk", "product_sk", "promotion_sk").first() == (1, 1, 1, 1, 1)
