@@ -32,10 +32,13 @@ from starmart.llm.store import materialised
 from starmart.llm.tokens import BYTE_VOCABULARY, CUT, CUTS, ENCODED_PARTS, text_slices, vocabulary_path
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: A worker forgets its stretches beyond this many.
-KNOWN_PARTS = 200_000
-#: Bytes of text that are aligned at a time; their links take much more memory.
-ALIGNED_BYTES = 1_000_000
+#: Beyond this many stretches, or linked pairs of ids in them, a worker keeps those that most slices of text had.
+KNOWN_PARTS = 300_000
+KNOWN_LINKS = 3_000_000
+#: Bytes of text that are searched for new stretches at a time.
+SEARCHED_BYTES = 2_000_000
+#: Bytes of text whose links are gathered at a time; they take much more memory than the text.
+LINKED_BYTES = 1_000_000
 #: Pairs of ids whose document counts are sent to the workers at a time.
 PAIRS_AT_ONCE = 2_000_000
 #: Cuts around punctuation and line breaks, and before a space after a character that is no white space.
@@ -84,10 +87,8 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.a_width = np.array(list(map(len, self.a_bytes)))
         self.b_width = np.array(list(map(len, self.b_bytes)))
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.slices = np.zeros(0, np.int32)  # how many slices of text had the stretch
         self.sizes = np.zeros((0, len(SIZES)), np.int64)
         self.whole = np.zeros(0, bool)  # both sides' tokens spell the stretch
         self.groups = pa.array([], pa.large_string())
@@ -95,6 +96,17 @@ class Aligner:
         self.times = np.zeros(0, np.int64)
         self.ends = np.zeros(1, np.int64)
 
+    def _forget_rare(self) -> None:
+        """Keeps the half of the stretches that most slices had, with half of the links at most."""
+        kept, count = np.argsort(-self.slices, kind="stable")[:KNOWN_PARTS // 2], np.diff(self.ends)
+        kept = np.sort(kept[np.cumsum(count[kept]) <= KNOWN_LINKS // 2])
+        words, at = list(self.known), _ranges(self.ends[kept], count[kept])
+        self.known = {words[i]: n for n, i in enumerate(kept.tolist())}
+        self.slices = self.slices[kept] // 2  # so that words of earlier texts give way to those of later ones
+        self.sizes, self.whole, self.groups = self.sizes[kept], self.whole[kept], self.groups.take(pa.array(kept))
+        self.links, self.times = self.links[at], self.times[at]
+        self.ends = np.concatenate([[0], np.cumsum(count[kept])])
+
     def _encoded(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Both sides' ids and how many each part has, and which parts they spell; others have no ids."""
         found_a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
@@ -157,6 +169,7 @@ class Aligner:
         per_link = np.zeros(len(parts), np.int64)
         np.add.at(per_link, of_part, times)
         self.sizes = np.concatenate([self.sizes, np.stack([a_lengths, b_lengths, per_part, per_link], axis=1)])
+        self.slices = np.concatenate([self.slices, np.zeros(len(parts), np.int32)])
         self.whole = np.concatenate([self.whole, whole])
         self.links, self.times = np.concatenate([self.links, links]), np.concatenate([self.times, times])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(of_part, minlength=len(parts)))])
@@ -164,8 +177,8 @@ class Aligner:
 
     def parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of each stretch of the texts, how many a text has, and which texts have tokens."""
-        if len(self.known) > KNOWN_PARTS:
-            self._forget()
+        if len(self.known) > KNOWN_PARTS or len(self.links) > KNOWN_LINKS:
+            self._forget_rare()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         filled = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
         texts = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
@@ -176,15 +189,28 @@ class Aligner:
         split = pc.split_pattern(cut, CUT)
         lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         held = texts.filter(uncut).to_pylist()
         new = list(dict.fromkeys(w for w in [*words, *held] if w not in self.known))
         for i in range(0, len(new), ENCODED_PARTS):
             self._add(new[i:i + ENCODED_PARTS])
-        found = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.slices[numbers] += 1
+        found = numbers[coded.indices.to_numpy()]
         found[(np.cumsum(lengths) - lengths)[uncut.to_numpy(zero_copy_only=False)]] = [self.known[t] for t in held]
         return found, lengths, filled & np.logical_and.reduceat(self.whole[found], np.cumsum(lengths) - lengths)
 
+    def slices_with_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        """The batches' rows in slices, each with what :meth:`parts` finds; larger slices share one search for new stretches."""
+        for searched in text_slices(batches, size=SEARCHED_BYTES):
+            parts, lengths, good = self.parts(searched["text"])
+            row, part = 0, 0
+            for batch in text_slices(iter([searched]), size=LINKED_BYTES):
+                rows = slice(row, row + len(batch))
+                own = int(lengths[rows].sum())
+                yield batch, parts[part:part + own], lengths[rows], good[rows]
+                row, part = row + len(batch), part + own
+
     def pairs(self, parts: np.ndarray, lengths: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct pairs of ids that each text links, how often, and how many pairs a text has."""
         doc = np.repeat(np.arange(len(lengths)), lengths)
@@ -226,8 +252,7 @@ def linked_tokens(docs: DataFrame, a_path: str, b_path: str, digests: bool = Fal
         from hashlib import sha256
 
         own = aligner(shared)
-        for batch in text_slices(batches, size=ALIGNED_BYTES):
-            parts, lengths, good = own.parts(batch["text"])
+        for batch, parts, lengths, good in own.slices_with_parts(batches):
             sizes = np.add.reduceat(own.sizes[parts], np.cumsum(lengths) - lengths) * good[:, None]
             groups = pc.if_else(pa.array(good), _joined(own.groups.take(pa.array(parts)), lengths, ";"), "")
             if digests:

@@ -2,10 +2,12 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.alignment import PIECE_VOCABULARY, align, byte_level_alphabet, document_alignments
+from starmart.llm import alignment
+from starmart.llm.alignment import PIECE_VOCABULARY, Aligner, align, byte_level_alphabet, document_alignments
 from starmart.llm.tokens import BYTE_VOCABULARY, vocabulary_path
 
 #: Texts made up for the test: odd white space, characters of several bytes, strings of special tokens.
@@ -77,6 +79,26 @@ def test_whole_documents(spark, sf001):
     assert [tuple(r)[1:] for r in rows] == want
 
 
+@pytest.mark.parametrize("limit", ["KNOWN_PARTS", "KNOWN_LINKS"])
+def test_common_words_stay_known_when_others_are_forgotten(monkeypatch, limit):
+    monkeypatch.setattr(alignment, limit, 60)
+    with open(vocabulary_path(BYTE_VOCABULARY), encoding="utf-8") as a, open(vocabulary_path(PIECE_VOCABULARY), "rb") as b:
+        files = a.read(), b.read()
+    own, added = Aligner(*files), []
+    add = own._add
+    monkeypatch.setattr(own, "_add", lambda parts: (added.extend(parts), add(parts)))
+    for i in range(12):
+        texts = pa.array(["the same words " + " ".join(f"w{i}x{j}" for j in range(20)), "the same"])  # made up for the test
+        found = own.parts(texts)
+    fresh = Aligner(*files)
+    again = fresh.parts(texts)
+    assert own.groups.take(pa.array(found[0])) == fresh.groups.take(pa.array(again[0]))
+    assert (own.sizes[found[0]] == fresh.sizes[again[0]]).all()
+    assert all((p == q).all() for p, q in zip(own.pairs(*found), fresh.pairs(*again)))
+    assert [added.count(w) for w in (" the", " same", " words")] == [1, 1, 1]
+    assert len(own.known) < len(set(added))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert align(docs, vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_VOCABULARY)).agg(F.count("*")).first()[0] == 0
